@@ -82,6 +82,23 @@ def pair_cardinality(
     return side.withColumn("distinct_max", F.greatest("distinct_latest", "distinct_previous"))
 
 
+def unresolved_columns(
+    rows: DataFrame, versions: Sequence[int], columns: Sequence[str], max_cardinality: int,
+    version_col: str = "version", rsd: float = 0.05,
+) -> tuple[list[str], dict[tuple[int, str], int]]:
+    """Columns the sketch cannot prove to have ``max_cardinality`` or more values on some side.
+
+    Returns them with the sketch estimates of all columns.
+    """
+    data = rows.where(qcol(version_col).isin(list(versions)))
+    est = collect_counts(distinct_counts(data, columns, version_col, exact=False, rsd=rsd), version_col)
+    bound = round(sketch_bound(rsd, max_cardinality))
+    # A side whose estimate exceeds the bound provably has max_cardinality or more
+    # values, so its column cannot qualify; every other column needs an exact count.
+    unresolved = [c for c in columns if all(est.get((v, c), 0) <= bound for v in versions)]
+    return unresolved, est
+
+
 def categorical_by_version(
     rows: DataFrame,
     pairs: Sequence[tuple[int, int, Sequence[str]]],
@@ -100,18 +117,11 @@ def categorical_by_version(
     columns = sorted({c for p in pairs for c in p[2]})
     if not columns:
         return [{} for _ in pairs]
-    data = rows.where(qcol(version_col).isin(versions))
-    est = collect_counts(distinct_counts(data, columns, version_col, exact=False, rsd=rsd), version_col)
+    unresolved, est = unresolved_columns(rows, versions, columns, max_cardinality, version_col, rsd)
     counts = dict(est)
-    if exact:
-        bound = sketch_bound(rsd, max_cardinality)
-        # A side whose estimate exceeds the bound provably has max_cardinality or more
-        # values, so its column cannot qualify; every other column is counted exactly.
-        unresolved = sorted(
-            c for c in columns if all(est.get((v, c), 0) <= round(bound) for v in versions)
-        )
-        if unresolved:
-            counts.update(collect_counts(distinct_counts(data, unresolved, version_col, exact=True), version_col))
+    if exact and unresolved:
+        data = rows.where(qcol(version_col).isin(versions))
+        counts.update(collect_counts(distinct_counts(data, unresolved, version_col, exact=True), version_col))
     out = []
     for latest, previous, candidates in pairs:
         chosen = {}

@@ -190,23 +190,31 @@ def column_cardinality_approx(spark: SparkSession, folder: str) -> DataFrame:
     return column_cardinality(spark, folder, exact=False)
 
 
-def _categorical_frame(table: FeatureTable, chosen: dict[str, int]) -> DataFrame:
-    # The chosen columns come from aggregates of the snapshot rows; their bounded list
-    # (fewer than the schema's width) is turned back into a table here.
-    return table.spark.createDataFrame(sorted(chosen.items()), "column_name string, distinct_max bigint")
-
-
 def categorical_columns(spark: SparkSession, folder: str, exact: bool = True) -> DataFrame:
-    """Columns qualifying for transitions on the default pair."""
+    """Columns qualifying for transitions on the default pair, with their larger distinct count.
+
+    With ``exact``, a sketch pass first rules out columns that provably have too
+    many values, and only the rest are counted exactly.
+    """
     table = feature_table(spark, folder)
     pair = table.pair(1, 2)
     table.require_rows([pair.latest_version, pair.previous_version])
     s = table.settings
-    (chosen,) = cardinality.categorical_by_version(
-        table.snapshots, [(pair.latest_version, pair.previous_version, _candidates(table, pair))],
-        s.min_cardinality, s.max_cardinality, s.version_column, exact=exact, rsd=s.sketch_rsd,
+    columns = _candidates(table, pair)
+    if exact:
+        columns, _ = cardinality.unresolved_columns(
+            table.snapshots, [pair.latest_version, pair.previous_version], columns, s.max_cardinality,
+            s.version_column, s.sketch_rsd,
+        )
+    if not columns:
+        return spark.range(0).select(F.lit("").alias("column_name"), F.lit(0).cast("bigint").alias("distinct_max"))
+    counts = cardinality.pair_cardinality(
+        table.snapshots, pair.latest_version, pair.previous_version, columns, s.version_column, exact, s.sketch_rsd
+    )
+    top = F.col("distinct_max")
+    return counts.where((top >= s.min_cardinality) & (top < s.max_cardinality)).select(
+        F.col("variable").alias("column_name"), "distinct_max"
     )
-    return _categorical_frame(table, chosen)
 
 
 def categorical_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
