@@ -38,9 +38,10 @@ def snapshot_pair(spark: SparkSession, folder: str, latest_rank: int = 1, previo
     table = feature_table(spark, folder)
     table.pair(latest_rank, previous_rank)
     cal = table.calendar()
-    side = lambda name, rank: cal.where(F.col("rank") == rank).select(
-        F.lit(name).alias("side"), "version", "date"
-    )
+
+    def side(name: str, rank: int) -> DataFrame:
+        return cal.where(F.col("rank") == rank).select(F.lit(name).alias("side"), "version", "date")
+
     return side("latest", latest_rank).unionByName(side("previous", previous_rank))
 
 
