@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from featurewatch.functions.text import qcol
 
 
+# Sketch precision used when the sketch only rules columns out (128 registers).
+PROOF_RSD = 0.1
+
+
 def sketch_registers(rsd: float) -> int:
     """Register count Spark's HyperLogLog++ uses for a relative standard error."""
     p = math.ceil(2.0 * math.log(1.106 / rsd) / math.log(2.0))
@@ -117,7 +121,10 @@ def categorical_by_version(
     columns = sorted({c for p in pairs for c in p[2]})
     if not columns:
         return [{} for _ in pairs]
-    unresolved, est = unresolved_columns(rows, versions, columns, max_cardinality, version_col, rsd)
+    # The sketch only has to rule columns out when counts are exact, and a coarse
+    # sketch proves that as well as a fine one while costing less.
+    unresolved, est = unresolved_columns(rows, versions, columns, max_cardinality, version_col,
+                                         max(rsd, PROOF_RSD) if exact else rsd)
     counts = dict(est)
     if exact and unresolved:
         data = rows.where(qcol(version_col).isin(versions))

@@ -205,7 +205,7 @@ def categorical_columns(spark: SparkSession, folder: str, exact: bool = True) ->
     if exact:
         columns, _ = cardinality.unresolved_columns(
             table.snapshots, [pair.latest_version, pair.previous_version], columns, s.max_cardinality,
-            s.version_column, s.sketch_rsd,
+            s.version_column, cardinality.PROOF_RSD,
         )
     if not columns:
         return spark.range(0).select(F.lit("").alias("column_name"), F.lit(0).cast("bigint").alias("distinct_max"))

@@ -76,7 +76,9 @@ def top_values_high_cardinality(spark: SparkSession, folder: str, k: int = 10) -
     versions = [pair.latest_version, pair.previous_version]
     counts = table.require_rows(versions)
     names = monitor.drift_variables(table, pair)
-    unresolved, _ = cardinality.unresolved_columns(table.snapshots, versions, names, st.max_cardinality, rsd=st.sketch_rsd)
+    unresolved, _ = cardinality.unresolved_columns(
+        table.snapshots, versions, names, st.max_cardinality, rsd=cardinality.PROOF_RSD
+    )
     small = set()
     if unresolved:
         exact = cardinality.collect_counts(cardinality.distinct_counts(table.rows(versions), unresolved))

@@ -78,10 +78,14 @@ class FeatureTable:
 
     def pair(self, latest_rank: int = 1, previous_rank: int = 2, as_of: dt.date | None = None) -> SnapshotPair:
         """Resolve two calendar ranks to versions; a missing rank raises ``ValueError``."""
-        rows = {
-            r["rank"]: r
-            for r in self.calendar(as_of=as_of).where(F.col("rank").isin(latest_rank, previous_rank)).collect()
-        }
+        picked = self.calendar(as_of=as_of).where(F.col("rank").isin(latest_rank, previous_rank))
+        # One job resolves the ranks and fetches the two schema lists.
+        with_schema = picked.join(self.commits.select("version", "schema_columns"), "version")
+        rows = {}
+        for r in with_schema.collect():
+            rows[r["rank"]] = r
+            self._schemas[int(r["version"])] = list(r["schema_columns"] or [])
+            self._dates.setdefault(int(r["version"]), r["date"])
         for rank in (latest_rank, previous_rank):
             if rank not in rows:
                 raise ValueError(f"no refresh date of rank {rank} in the commit log")
@@ -126,7 +130,10 @@ class FeatureTable:
         return self._schemas[version]
 
     def commit_date(self, version: int) -> dt.date:
-        self.schema_columns(version)
+        """UTC date of the version's commit."""
+        self._load_commits([version])
+        if version not in self._schemas:
+            raise ValueError(f"version {version} is not in the commit log")
         return self._dates[version]
 
     # -- snapshot rows ------------------------------------------------------------
