@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions.text import as_text, qcol, transition_type
-from featurewatch.operators.reshape import to_long
 from featurewatch.sources.versions import SnapshotPair
 
 TRANSITION_COLUMNS = [
@@ -72,32 +71,34 @@ def _roles(specs: Sequence[TransitionSpec], version: Column) -> Column:
     return expr
 
 
-def _reported(specs: Sequence[TransitionSpec]) -> Column:
+def _reported(specs: Sequence[TransitionSpec], variables: Sequence[str]) -> Column:
+    """Whether the row's column id belongs to its pair's columns."""
+    index = {v: i for i, v in enumerate(variables)}
     expr = None
     for i, s in enumerate(specs):
-        cond = F.col("variable").isin(list(s.variables))
+        cond = F.col("_var").isin([index[v] for v in s.variables])
         expr = F.when(F.col("pair") == i, cond) if expr is None else expr.when(F.col("pair") == i, cond)
     return expr.otherwise(F.lit(False))
 
 
 def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
-    """``(pair, key, variable, previous, latest)``: each side's value counts per entity.
+    """``(pair, key, _var, previous, latest)``: each side's value counts per entity and column.
 
-    ``previous`` and ``latest`` are arrays of ``(value, n)``, empty when the entity
-    is absent on that side. Null keys form one group per variable that is never
-    paired.
+    ``_var`` indexes :func:`spec_variables`; a small integer keeps the shuffled
+    records short. ``previous`` and ``latest`` are arrays of ``(value, n)``, empty
+    when the entity is absent on that side. Null keys form one group per column
+    that is never paired.
     """
-    variables = sorted({v for s in specs for v in s.variables})
+    variables = spec_variables(specs)
     if not variables:
         raise RuntimeError("no categorical column to compare")
     versions = sorted({s.pair.latest_version for s in specs} | {s.pair.previous_version for s in specs})
+    cells = F.array(*[F.struct(F.lit(i).alias("_var"), as_text(c).alias("value")) for i, c in enumerate(variables)])
     data = rows.where(qcol(version_col).isin(versions)).select(
-        qcol(key).alias("_key"),
-        F.inline(_roles(specs, qcol(version_col))),
-        *[as_text(c).alias(c) for c in variables],
+        qcol(key).alias("_key"), F.inline(_roles(specs, qcol(version_col))), cells.alias("_cells")
     )
-    long = to_long(data, ["pair", "side", "_key"], {c: qcol(c) for c in variables}).where(_reported(specs))
-    per_value = long.groupBy("pair", "_key", "variable", "value").agg(
+    long = data.select("pair", "side", "_key", F.inline("_cells")).where(_reported(specs, variables))
+    per_value = long.groupBy("pair", "_key", "_var", "value").agg(
         F.count_if(F.col("side") == PREVIOUS).alias("n_previous"),
         F.count_if(F.col("side") == LATEST).alias("n_latest"),
     )
@@ -105,12 +106,17 @@ def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: s
     def side_list(n: str) -> Column:
         return F.collect_list(F.when(F.col(n) > 0, F.struct(F.col("value"), F.col(n).alias("n"))))
 
-    return per_value.groupBy("pair", "_key", "variable").agg(
+    return per_value.groupBy("pair", "_key", "_var").agg(
         side_list("n_previous").alias("previous"), side_list("n_latest").alias("latest")
     ).withColumnRenamed("_key", key)
 
 
-def value_pairs(counts: DataFrame, key: str) -> DataFrame:
+def spec_variables(specs: Sequence[TransitionSpec]) -> list[str]:
+    """All columns of the specs, in code-point order; ``_var`` indexes this list."""
+    return sorted({v for s in specs for v in s.variables})
+
+
+def value_pairs(counts: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
     """``(pair, key, variable, previous_value, latest_value, count)`` from per-entity value counts."""
     absent = F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n")))
     prev = F.when(F.size("previous") == 0, absent).otherwise(F.col("previous"))
@@ -127,12 +133,13 @@ def value_pairs(counts: DataFrame, key: str) -> DataFrame:
         F.transform("latest", lambda l: triple(F.lit(None).cast("string"), l["value"], l["n"])),
     )
     chosen = F.when(qcol(key).isNull(), keyless).otherwise(paired)
-    return counts.select("pair", qcol(key), "variable", F.inline(chosen))
+    name = F.element_at(F.array(*[F.lit(v) for v in variables]), F.col("_var") + 1)
+    return counts.select("pair", qcol(key), name.alias("variable"), F.inline(chosen))
 
 
 def transition_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
     """``(pair, variable, previous_value, latest_value, count)`` for every spec."""
-    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key)
+    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key, spec_variables(specs))
     return pairs.groupBy("pair", "variable", "previous_value", "latest_value").agg(
         F.sum("count").cast("bigint").alias("count")
     )
@@ -188,7 +195,7 @@ def transition_matrix(counts: DataFrame, specs: Sequence[TransitionSpec], run_ti
 
 def alignment_rows(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
     """``(pair, key, variable, previous_value, latest_value)``, one row per pair or lone row."""
-    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key)
+    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key, spec_variables(specs))
     return pairs.select(
         "pair", qcol(key), "variable", "previous_value", "latest_value", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_copy")
     ).drop("_copy")

@@ -171,3 +171,12 @@ def mass_reclassification(spark: SparkSession, folder: str, min_share: float = 5
     )
     return hits.select("latest_version", "previous_version", "variable", "previous_value", "latest_value", "count",
                        "pct_of_previous")
+
+
+def drift_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint drift of the default pair: held-out AUC of a model telling latest rows from previous."""
+    from featurewatch.operators.separability import separability
+
+    table = feature_table(spark, folder)
+    (s,) = monitor.drift_specs(table, [table.pair(1, 2)])
+    return separability(table.snapshots, s.pair.latest_version, s.pair.previous_version, s.variables)

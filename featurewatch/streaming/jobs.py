@@ -76,11 +76,11 @@ def run_to_end(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFra
 
 
 def streaming_category_counts(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
-                              work: str | None = None) -> DataFrame:
+                              work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final per-version histograms of the monitored columns, maintained from the stream."""
     work = work or new_folder(spark, "stream-counts")
     commits = load_tables(spark, folder).commits
-    counts = category_counts(snapshot_stream(spark, folder, pattern), commits)
+    counts = category_counts(snapshot_stream(spark, folder, pattern, max_files_per_trigger), commits)
     result = f"{work}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -124,12 +124,15 @@ def histogram_drift(hist: DataFrame, table: FeatureTable, pairs: list[SnapshotPa
 
 
 def _drift_stream(spark: SparkSession, folder: str, pattern: str, work: str,
-                  emit: Callable[[DataFrame], None], settings: MonitorSettings = DEFAULT) -> None:
-    inputs = load_tables(spark, folder, settings)
-    table = inputs.feature_table()
+                  emit: Callable[[DataFrame], None], max_files_per_trigger: int | None = None,
+                  settings: MonitorSettings = DEFAULT) -> None:
+    commits = load_tables(spark, folder, settings).commits
+    stream = snapshot_stream(spark, folder, pattern, max_files_per_trigger)
+    # Only the commit log is consulted through this table: pairs and schema lists.
+    table = FeatureTable(stream, commits, settings)
     pairs = calendar_pairs(table)
     run_time = drift.run_time_now()
-    counts = category_counts(snapshot_stream(spark, folder, pattern), inputs.commits, settings)
+    counts = category_counts(stream, commits, settings)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -144,22 +147,23 @@ def _drift_stream(spark: SparkSession, folder: str, pattern: str, work: str,
 
 
 def streaming_drift_by_version(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
-                               work: str | None = None) -> DataFrame:
+                               work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drift of each consecutive Monday pair, revised as rows of either version arrive."""
     work = work or new_folder(spark, "stream-drift")
     result = f"{work}/drift"
-    _drift_stream(spark, folder, pattern, work, lambda rows: rows.write.mode("overwrite").parquet(result))
+    _drift_stream(spark, folder, pattern, work, lambda rows: rows.write.mode("overwrite").parquet(result),
+                  max_files_per_trigger)
     return spark.read.parquet(result).select(*DRIFT_COLUMNS)
 
 
 def streaming_history_upsert(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
-                             work: str | None = None) -> DataFrame:
+                             work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored drift history kept current from the stream, one group per pair and variable."""
     work = work or new_folder(spark, "stream-history")
     history = f"{work}/history"
     if not _exists(spark, history):
         weekly.seed_history(load_tables(spark, folder).history, history)
-    _drift_stream(spark, folder, pattern, work, lambda rows: upsert_groups(rows, history))
+    _drift_stream(spark, folder, pattern, work, lambda rows: upsert_groups(rows, history), max_files_per_trigger)
     return weekly.read_history(spark, history)
 
 
@@ -178,11 +182,11 @@ def quality_reasons(stream: DataFrame, commits: DataFrame, key: str = "customer_
 
 
 def streaming_quality_quarantine(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
-                                 work: str | None = None) -> DataFrame:
+                                 work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Route bad rows to a quarantine with a reason; count them per version and reason."""
     work = work or new_folder(spark, "stream-quarantine")
     commits = load_tables(spark, folder).commits
-    tagged = quality_reasons(snapshot_stream(spark, folder, pattern), commits)
+    tagged = quality_reasons(snapshot_stream(spark, folder, pattern, max_files_per_trigger), commits)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
