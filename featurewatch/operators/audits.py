@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurewatch.functions.text import qcol, utc_date
+from featurewatch.functions.text import as_text, qcol, utc_date
 from featurewatch.operators.cardinality import sketch_bound
 from featurewatch.operators.history import bounded_broadcast
+from featurewatch.operators.reshape import to_long
 
 
 def version_population(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
@@ -55,14 +56,48 @@ def approx_distinct_keys(
     )
 
 
+def repeated_keys(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
+    """``(version, key, rows)`` for non-null keys with two or more rows in a version.
+
+    Only keys are shuffled, and partial aggregation keeps a hot key to one row per
+    map task.
+    """
+    per_key = rows.where(qcol(key).isNotNull()).groupBy(version_col, key).agg(F.count(F.lit(1)).alias("rows"))
+    return per_key.where(F.col("rows") >= 2)
+
+
+def rows_of_repeated_keys(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
+    """The rows whose non-null key repeats within its version.
+
+    Repeated keys are few in a healthy table; their set is broadcast after a size
+    check, so whole rows are never shuffled to find them.
+    """
+    keys = repeated_keys(rows, key, version_col).select(version_col, key)
+    return rows.join(bounded_broadcast(keys), [version_col, key], "left_semi")
+
+
 def duplicate_keys(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
-    """``(version, key, rows, distinct_rows)`` for non-null keys with two or more rows."""
-    everything = [qcol(c) for c in rows.columns]
-    per_row = rows.where(qcol(key).isNotNull()).groupBy(*everything).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(version_col, key).agg(
+    """``(version, key, rows, distinct_rows)`` for non-null keys with two or more rows.
+
+    Rows compare on all columns, nulls equal, arrays element by element. Only
+    rows of repeated keys are compared whole.
+    """
+    candidates = rows_of_repeated_keys(rows, key, version_col)
+    per_row = candidates.groupBy(*[qcol(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(version_col, key).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
-    return per_key.where(F.col("rows") >= 2)
+
+
+def without_repeats(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
+    """Every version's distinct rows. Exact repeats share a key (or have none), so only
+    rows of repeated or null keys are deduplicated; all others pass through unshuffled."""
+    keys = repeated_keys(rows, key, version_col).select(version_col, key)
+    small_keys = bounded_broadcast(keys)
+    single = rows.where(qcol(key).isNotNull()).join(small_keys, [version_col, key], "left_anti")
+    shared = rows.where(qcol(key).isNotNull()).join(small_keys, [version_col, key], "left_semi")
+    keyless = rows.where(qcol(key).isNull())
+    return single.unionByName(shared.unionByName(keyless).distinct())
 
 
 def entity_turnover(rows: DataFrame, key: str, latest: int, previous: int, version_col: str = "version") -> DataFrame:
@@ -132,25 +167,28 @@ def late_rows(rows: DataFrame, commits: DataFrame, version_col: str = "version")
 def attribute_conflicts(rows: DataFrame, group: str, member: str, columns: Sequence[str]) -> DataFrame:
     """``(group, variable, distinct_values, members)`` where a group's rows disagree on a column.
 
-    Values compare as stored. Null groups are ignored. A hot group (such as a
-    placeholder id) is spread over tasks by value in the first aggregation.
+    Null groups and null values are ignored. One pass reshapes the columns to
+    text (distinct stored values of these types have distinct text), and two
+    aggregations count distinct values: the first spreads a hot group (such as a
+    placeholder id) over tasks by value, the second counts with partial
+    aggregation.
     """
     keyed = rows.where(qcol(group).isNotNull())
-    counts = None
-    for c in columns:
-        per_value = keyed.where(qcol(c).isNotNull()).select(qcol(group), qcol(c)).distinct().groupBy(group).agg(
-            F.count(F.lit(1)).cast("bigint").alias("distinct_values")
-        )
-        part = per_value.where(F.col("distinct_values") >= 2).select(group, F.lit(c).alias("variable"), "distinct_values")
-        counts = part if counts is None else counts.unionByName(part)
+    long = to_long(keyed, [group], {c: as_text(c) for c in columns}).where(F.col("value").isNotNull())
+    counts = long.distinct().groupBy(group, "variable").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values"))
+    conflicts = counts.where(F.col("distinct_values") >= 2)
     members = keyed.where(qcol(member).isNotNull()).select(qcol(group), qcol(member)).distinct().groupBy(group).agg(
         F.count(F.lit(1)).cast("bigint").alias("members")
     )
-    return counts.join(members, group, "left").withColumn("members", F.coalesce("members", F.lit(0).cast("bigint")))
+    return conflicts.join(members, group, "left").withColumn("members", F.coalesce("members", F.lit(0).cast("bigint")))
 
 
 def key_problems(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
-    """``(version, rows, null_key, duplicate_key_rows, repeated_rows)`` per version."""
+    """``(version, rows, null_key, duplicate_key_rows, repeated_rows)`` per version.
+
+    ``repeated_rows`` is rows minus distinct rows; exact repeats can only be among
+    rows with a repeated or null key, so only those are compared whole.
+    """
     k = qcol(key)
     per_key = rows.groupBy(version_col, key).agg(F.count(F.lit(1)).alias("_n"))
     by_key = per_key.groupBy(version_col).agg(
@@ -158,25 +196,19 @@ def key_problems(rows: DataFrame, key: str, version_col: str = "version") -> Dat
         F.sum(F.when(k.isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_key"),
         F.sum(F.when(k.isNotNull() & (F.col("_n") >= 2), F.col("_n")).otherwise(0)).cast("bigint").alias("duplicate_key_rows"),
     )
-    distinct_rows = rows.distinct().groupBy(version_col).agg(
-        F.count(F.lit(1)).cast("bigint").alias("_distinct")
-    )
-    return by_key.join(distinct_rows, version_col).select(
-        version_col, "rows", "null_key", "duplicate_key_rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows")
+    candidates = rows_of_repeated_keys(rows, key, version_col).unionByName(rows.where(k.isNull()))
+    per_row = candidates.groupBy(*[qcol(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = per_row.groupBy(version_col).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("_repeats"))
+    return by_key.join(repeats, version_col, "left").select(
+        version_col, "rows", "null_key", "duplicate_key_rows",
+        F.coalesce("_repeats", F.lit(0).cast("bigint")).alias("repeated_rows"),
     )
 
 
 def key_quarantine(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
-    """Rows with a null key or a key repeated within its version, with a ``reason``.
-
-    The repeated keys are joined back with a semi join, which adaptive execution
-    splits when one key is hot.
-    """
-    repeated = rows.where(qcol(key).isNotNull()).groupBy(version_col, key).agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") >= 2
-    ).select(version_col, key)
+    """Rows with a null key or a key repeated within its version, with a ``reason``."""
     nulls = rows.where(qcol(key).isNull()).withColumn("reason", F.lit("null_key"))
-    dups = rows.join(repeated, [version_col, key], "left_semi").withColumn("reason", F.lit("duplicate_key"))
+    dups = rows_of_repeated_keys(rows, key, version_col).withColumn("reason", F.lit("duplicate_key"))
     return nulls.unionByName(dups)
 
 

@@ -231,3 +231,32 @@ def share_projection(counts: DataFrame, steps: int = 4, none_state: str = "(none
     return grid.join(result, ["state", "step"], "left").select(
         F.col("step").cast("int"), "state", (F.coalesce("s", F.lit(0.0)) * F.lit(100.0)).alias("share")
     )
+
+
+def distribution_distance(counts: DataFrame) -> DataFrame:
+    """Per variable: total variation distance, Jensen-Shannon divergence and chi-square statistic.
+
+    ``counts`` holds ``variable, freq_latest, freq_previous, _latest_rows,
+    _previous_rows`` per category. Shares are unrounded; the divergence uses
+    natural logarithms and a zero share contributes nothing. The chi-square
+    statistic compares the two sides' category counts (a 2 x k table) with
+    ``k - 1`` degrees of freedom.
+    """
+    a = F.col("freq_latest") / F.col("_latest_rows")
+    b = F.col("freq_previous") / F.col("_previous_rows")
+    m = (a + b) / 2
+
+    def kl_term(p: Column) -> Column:
+        return F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
+
+    total = F.col("_latest_rows") + F.col("_previous_rows")
+    both = F.col("freq_latest") + F.col("freq_previous")
+    e_latest = F.col("_latest_rows") * both / total
+    e_previous = F.col("_previous_rows") * both / total
+    chi = (F.col("freq_latest") - e_latest) ** 2 / e_latest + (F.col("freq_previous") - e_previous) ** 2 / e_previous
+    return counts.groupBy("variable").agg(
+        F.count(F.lit(1)).cast("bigint").alias("categories"),
+        (F.sum(F.abs(a - b)) / 2).alias("total_variation"),
+        (F.sum(kl_term(a) + kl_term(b)) / 2).alias("jensen_shannon"),
+        F.sum(chi).alias("chi_square"),
+    ).withColumn("degrees_of_freedom", (F.col("categories") - 1).cast("bigint"))

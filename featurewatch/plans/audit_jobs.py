@@ -98,7 +98,7 @@ def snapshot_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     table = feature_table(spark, folder)
     path = new_folder(spark, "deduplicated")
     before = table.snapshots.groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
-    upsert_groups(table.snapshots.distinct(), path, keys=("version",))
+    upsert_groups(audits.without_repeats(table.snapshots, table.settings.key), path, keys=("version",))
     after = spark.read.parquet(path).groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
     return before.join(after, "version", "left").select(
         F.col("version").cast("bigint"), "rows_before", "rows_after",

@@ -32,21 +32,30 @@ def new_and_vanished_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_and_vanished(_default_drift(feature_table(spark, folder)))
 
 
-def population_stability_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Population stability index of each monitored column."""
-    table = feature_table(spark, folder)
+def _pair_counts(table: FeatureTable) -> DataFrame:
+    """Category counts of the default pair with both sides' row counts, before rounding."""
     specs = monitor.drift_specs(table, [table.pair(1, 2)])
     s = specs[0]
     counts = drift.wide_counts(table.snapshots, specs, table.settings.version_column)
     index = {v: i for i, v in enumerate(sorted({s.pair.latest_version, s.pair.previous_version}))}
-    rows = counts.where(F.col("variable").isin(list(s.variables))).select(
+    return counts.where(F.col("variable").isin(list(s.variables))).select(
         "variable",
+        "category",
         F.col(f"_n{index[s.pair.latest_version]}").alias("freq_latest"),
         F.col(f"_n{index[s.pair.previous_version]}").alias("freq_previous"),
         F.lit(s.latest_rows).alias("_latest_rows"),
         F.lit(s.previous_rows).alias("_previous_rows"),
     ).where((F.col("freq_latest") > 0) | (F.col("freq_previous") > 0))
-    return reports.stability_index(rows)
+
+
+def population_stability_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability index of each monitored column."""
+    return reports.stability_index(_pair_counts(feature_table(spark, folder)))
+
+
+def distribution_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Total variation, Jensen-Shannon divergence and chi-square of each monitored column."""
+    return reports.distribution_distance(_pair_counts(feature_table(spark, folder)))
 
 
 def null_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
