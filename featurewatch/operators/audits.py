@@ -31,7 +31,7 @@ def version_population(rows: DataFrame, key: str, version_col: str = "version")
 
 
 def approx_distinct_keys(
-    rows: DataFrame, key: str, version_col: str = "version", rsd: float = 0.01, exact_below: int = 100
+    rows: DataFrame, key: str, version_col: str = "version", rsd: float = 0.015, exact_below: int = 100
 ) -> DataFrame:
     """``(version, customers, rows)`` with sketch-estimated distinct keys.
 

@@ -26,7 +26,7 @@ class MonitorSettings:
     min_cardinality: int = 2
     max_cardinality: int = 20
     # Relative standard error of the distinct-count sketch when counts are estimated.
-    sketch_rsd: float = 0.03
+    sketch_rsd: float = 0.04
     # Python weekday of the weekly refresh: 0 is Monday.
     weekday: int = 0
 
