@@ -102,6 +102,7 @@ class FeatureTable:
     def consecutive_pairs(self, as_of: dt.date | None = None) -> list[SnapshotPair]:
         """Each refresh date paired with the one before it, oldest first, where both versions have rows."""
         days = self.calendar(as_of=as_of).orderBy("date").collect()
+        self._load_commits([int(r["version"]) for r in days])
         retained = self.retained_versions([int(r["version"]) for r in days])
         pairs = []
         for prev, latest in zip(days, days[1:]):
@@ -154,6 +155,7 @@ class FeatureTable:
 
     def require_rows(self, versions: Sequence[int]) -> dict[int, int]:
         """Row counts of logged versions with rows; ``ValueError`` otherwise."""
+        self._load_commits(versions)
         for v in versions:
             self.schema_columns(v)
         counts = self.row_counts(versions)
