@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions.text import SIGNIFICANT, as_text, category, drift_flag, qcol, share, transition_type
 from featurewatch.operators.drift import category_long
 from featurewatch.operators.reshape import to_long
+from featurewatch.workspace import cut_lineage
 
 
 def flagged_variables(drift: DataFrame) -> DataFrame:
@@ -209,6 +210,8 @@ def share_projection(counts: DataFrame, steps: int = 4, none_state: str = "(none
         F.coalesce("latest_value", F.lit(none_state)).alias("j"),
         F.col("count").cast("double").alias("c"),
     ).groupBy("i", "j").agg(F.sum("c").alias("c"))
+    # Every step below reads the counts; they are a few hundred rows, stored once.
+    c = cut_lineage(c)
     out_total = c.groupBy("i").agg(F.sum("c").alias("_out"))
     states = c.select(F.col("i").alias("state")).union(c.select(F.col("j").alias("state"))).distinct()
     rates = c.join(out_total, "i").select("i", "j", (F.col("c") / F.col("_out")).alias("p"))
@@ -220,9 +223,13 @@ def share_projection(counts: DataFrame, steps: int = 4, none_state: str = "(none
     s = c.groupBy("j").agg(F.sum("c").alias("c")).select(
         F.col("j").alias("state"), (F.col("c") / F.sum("c").over(Window.partitionBy())).alias("s")
     )
+    rates = cut_lineage(rates)
+    s = cut_lineage(s)
     frames = [s.withColumn("step", F.lit(0))]
     for k in range(1, steps + 1):
         s = s.join(rates, s["state"] == rates["i"]).groupBy(F.col("j").alias("state")).agg(F.sum(F.col("s") * F.col("p")).alias("s"))
+        # Each step's vector is stored, so step k does not recompute steps 1 to k-1.
+        s = cut_lineage(s)
         frames.append(s.withColumn("step", F.lit(k)))
     result = frames[0]
     for f in frames[1:]:

@@ -11,9 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurewatch.functions.text import category, qcol, share
+from featurewatch.functions.text import qcol, share
 from featurewatch.operators import cardinality, drift, transitions
-from featurewatch.operators.drift import DRIFT_COLUMNS
 from featurewatch.operators.reshape import text_long
 from featurewatch.plans import monitor
 from featurewatch.settings import DEFAULT, MonitorSettings
@@ -230,7 +229,7 @@ def entity_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's previous and latest value of every categorical column, pairs repeated."""
     table = feature_table(spark, folder)
     pair = table.pair(1, 2)
-    specs = monitor._require_transition_columns(monitor.transition_specs(table, [pair]))
+    specs = monitor.require_transition_columns(monitor.transition_specs(table, [pair]))
     key = table.settings.key
     return transitions.alignment_rows(table.snapshots, specs, key).select(
         qcol(key), "variable", "previous_value", "latest_value"

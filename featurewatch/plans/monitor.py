@@ -93,7 +93,8 @@ def transition_specs(
     return [TransitionSpec(p, tuple(sorted(c))) for p, c in zip(pairs, chosen)]
 
 
-def _require_transition_columns(specs: Sequence[TransitionSpec]) -> list[TransitionSpec]:
+def require_transition_columns(specs: Sequence[TransitionSpec]) -> list[TransitionSpec]:
+    """The specs that have columns; ``RuntimeError`` when none has any."""
     kept = [s for s in specs if s.variables]
     if not kept:
         raise RuntimeError("no column matched the cardinality bounds")
@@ -105,7 +106,7 @@ def transition_counts(
 ) -> tuple[DataFrame, list[TransitionSpec]]:
     """``(pair, variable, previous_value, latest_value, count)`` and the specs used."""
     pairs = [pairs] if isinstance(pairs, SnapshotPair) else list(pairs)
-    specs = _require_transition_columns(specs or transition_specs(table, pairs, exact))
+    specs = require_transition_columns(specs or transition_specs(table, pairs, exact))
     settings = table.settings
     counts = transitions.transition_counts(table.snapshots, specs, settings.key, settings.version_column)
     return counts, specs

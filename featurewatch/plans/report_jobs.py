@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.naming import monitored_names, raw_value_names
-from featurewatch.functions.text import category, qcol, share
+from featurewatch.functions.text import share
 from featurewatch.operators import cardinality, drift, reports
 from featurewatch.plans import monitor
 from featurewatch.plans.jobs import feature_table

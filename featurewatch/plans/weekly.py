@@ -110,7 +110,7 @@ def weekly_run(
     drift_specs = monitor.drift_specs(table, [pair])
     if not drift_specs[0].variables:
         raise RuntimeError("no monitored column is present in both versions")
-    transition_specs = monitor._require_transition_columns(monitor.transition_specs(table, [pair], exact=exact))
+    transition_specs = monitor.require_transition_columns(monitor.transition_specs(table, [pair], exact=exact))
     drift_rows = monitor.drift_report(table, pair, run_time=run_time)
     transition_rows = monitor.transition_report(table, pair, run_time=run_time, specs=transition_specs)
     write_drift(spark, drift_rows, tables)

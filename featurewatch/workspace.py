@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +26,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder so later steps do not recompute it."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/featurewatch/{name}-{uuid.uuid4().hex[:12]}"

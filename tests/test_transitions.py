@@ -101,3 +101,30 @@ def test_several_pairs_in_one_pass(spark):
     report = monitor.transition_report(table, pairs).collect()
     by_pair = {(r.latest_version, r.previous_value, r.latest_value): r["count"] for r in report}
     assert by_pair == {(2, "a", "b"): 1, (2, "a", "a"): 1, (3, "b", "b"): 1, (3, "a", "b"): 1}
+
+
+def test_hot_key_counts_are_products(spark):
+    """One key holds most rows; its pairs are counted by multiplication, not listed."""
+    prev = [(1, "abc"[i % 3]) for i in range(3000)] + [(k, "a") for k in range(2, 50)]
+    latest = [(1, "ab"[i % 2]) for i in range(2000)] + [(k, "b") for k in range(2, 50)]
+    table = feature_table(spark, "customer_id bigint, ind_x string", {1: prev, 2: latest}, mondays(1, 2))
+    spec = transitions.TransitionSpec(table.pair(1, 2), ("ind_x",))
+    counts, _ = monitor.transition_counts(table, table.pair(1, 2), specs=[spec])
+    got = {(r.previous_value, r.latest_value): r["count"] for r in counts.collect()}
+    expected = {(p, l): 1000 * 1000 for p in "abc" for l in "ab"}
+    expected[("a", "b")] += 48
+    assert got == expected
+
+
+def test_missing_key_fails_transitions_but_not_drift(spark):
+    import datetime as dt
+
+    import pytest
+
+    rows = {1: [(1, "a"), (2, "b")], 2: [(1, "a"), (2, "a")]}
+    schemas = {1: ["customer_id", "ind_x"], 2: ["ind_x"]}
+    table = feature_table(spark, "customer_id bigint, ind_x string", rows,
+                          {1: dt.datetime(2024, 1, 1), 2: dt.datetime(2024, 1, 8)}, schemas)
+    with pytest.raises(ValueError):
+        monitor.transition_specs(table, [table.pair(1, 2)])
+    assert monitor.drift_report(table, table.pair(1, 2)).count() == 2
