@@ -3,9 +3,10 @@
 Rows may arrive in any order and in any batches, late rows of old versions
 included. Running per-version histograms are kept as Spark streaming state in
 the checkpoint, so a restart resumes without losing or double-counting rows.
-Results are derived from the complete histograms in ``foreachBatch`` and written
-idempotently (whole-table overwrite or per-group dynamic overwrite), so a batch
-replayed after a failure writes the same result again.
+Each batch (update mode) carries only the counts it changed; ``foreachBatch``
+folds them into a histogram table partitioned by version and recomputes the
+drift of the pairs whose versions changed. Every write replaces whole groups,
+so a batch replayed after a failure writes the same result again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from featurewatch.operators.drift import DRIFT_COLUMNS, DriftSpec
 from featurewatch.operators.history import bounded_broadcast
 from featurewatch.plans import weekly
 from featurewatch.settings import DEFAULT, MonitorSettings
-from featurewatch.sinks.tables import upsert_groups
+from featurewatch.sinks.tables import read_grouped_table, upsert_groups
 from featurewatch.sources.tables import load_tables
 from featurewatch.sources.versions import FeatureTable, SnapshotPair
 from featurewatch.workspace import new_folder
@@ -63,7 +64,7 @@ def category_counts(stream: DataFrame, commits: DataFrame, settings: MonitorSett
 
 
 def run_to_end(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-               mode: str = "complete") -> None:
+               mode: str = "update") -> None:
     """Process everything available now, then stop; state and progress stay in ``checkpoint``."""
     query = (
         query_df.writeStream.outputMode(mode)
@@ -75,6 +76,37 @@ def run_to_end(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFra
     query.awaitTermination()
 
 
+HISTOGRAM_KEYS = ["version", "variable", "category"]
+
+
+def fold_updates(spark: SparkSession, updates: DataFrame, path: str) -> list[int]:
+    """Fold one batch of updated counts into the histogram table at ``path``.
+
+    In update mode a batch carries the new totals of the keys it changed. The
+    stored rows of the touched versions are replaced by key, staged, and written
+    back per version, so only touched versions are rewritten. Replaying a batch
+    gives the same table. Returns the touched versions.
+    """
+    touched = sorted(int(r[0]) for r in updates.select("version").distinct().collect())
+    if not touched:
+        return []
+    merged = updates
+    if _exists(spark, path):
+        old = spark.read.parquet(path).where(F.col("version").isin(touched)).select(*HISTOGRAM_KEYS, "freq")
+        merged = old.join(updates.select(*HISTOGRAM_KEYS), HISTOGRAM_KEYS, "left_anti").unionByName(updates)
+    # One staging folder serves every batch: a replay rebuilds it from the stored rows.
+    staging = f"{path}.staging"
+    merged.write.mode("overwrite").parquet(staging)
+    upsert_groups(spark.read.parquet(staging), path, keys=("version",))
+    return touched
+
+
+def read_histograms(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(
+        F.col("version").cast("bigint"), "variable", "category", F.col("freq").cast("bigint")
+    )
+
+
 def streaming_category_counts(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
                               work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final per-version histograms of the monitored columns, maintained from the stream."""
@@ -83,13 +115,11 @@ def streaming_category_counts(spark: SparkSession, folder: str, pattern: str = S
     counts = category_counts(snapshot_stream(spark, folder, pattern, max_files_per_trigger), commits)
     result = f"{work}/counts"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fold_updates(spark, batch, result)
 
-    run_to_end(counts, f"{work}/checkpoint", write)
-    return spark.read.parquet(result).select(
-        F.col("version").cast("bigint"), "variable", "category", F.col("freq").cast("bigint")
-    )
+    run_to_end(counts, f"{work}/checkpoint", on_batch)
+    return read_histograms(spark, result)
 
 
 def _pair_specs(table: FeatureTable, pairs: list[SnapshotPair], rows: dict[int, int]) -> list[DriftSpec]:
@@ -112,6 +142,8 @@ def histogram_drift(hist: DataFrame, table: FeatureTable, pairs: list[SnapshotPa
                     threshold: float) -> DataFrame | None:
     """Drift of every pair whose two versions have rows, from complete per-version histograms."""
     v = table.settings.version_column
+    versions = sorted({p.latest_version for p in pairs} | {p.previous_version for p in pairs})
+    hist = hist.where(F.col(v).isin(versions))
     # Every row counts once per monitored column of its version, so any one
     # column's total is the version's row count.
     per_var = hist.groupBy(v, "variable").agg(F.sum("freq").alias("_rows"))
@@ -126,6 +158,7 @@ def histogram_drift(hist: DataFrame, table: FeatureTable, pairs: list[SnapshotPa
 def _drift_stream(spark: SparkSession, folder: str, pattern: str, work: str,
                   emit: Callable[[DataFrame], None], max_files_per_trigger: int | None = None,
                   settings: MonitorSettings = DEFAULT) -> None:
+    """Keep histograms current and emit the drift of every pair a batch touched."""
     commits = load_tables(spark, folder, settings).commits
     stream = snapshot_stream(spark, folder, pattern, max_files_per_trigger)
     # Only the commit log is consulted through this table: pairs and schema lists.
@@ -133,15 +166,15 @@ def _drift_stream(spark: SparkSession, folder: str, pattern: str, work: str,
     pairs = calendar_pairs(table)
     run_time = drift.run_time_now()
     counts = category_counts(stream, commits, settings)
+    histograms = f"{work}/histograms"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = histogram_drift(batch, table, pairs, run_time, settings.threshold)
+        touched = set(fold_updates(spark, batch, histograms))
+        affected = [p for p in pairs if p.latest_version in touched or p.previous_version in touched]
+        if affected:
+            rows = histogram_drift(read_histograms(spark, histograms), table, affected, run_time, settings.threshold)
             if rows is not None:
                 emit(rows)
-        finally:
-            batch.unpersist()
 
     run_to_end(counts, f"{work}/checkpoint", on_batch)
 
@@ -151,9 +184,9 @@ def streaming_drift_by_version(spark: SparkSession, folder: str, pattern: str =
     """Drift of each consecutive Monday pair, revised as rows of either version arrive."""
     work = work or new_folder(spark, "stream-drift")
     result = f"{work}/drift"
-    _drift_stream(spark, folder, pattern, work, lambda rows: rows.write.mode("overwrite").parquet(result),
+    _drift_stream(spark, folder, pattern, work, lambda rows: upsert_groups(rows, result, keys=("latest_version",)),
                   max_files_per_trigger)
-    return spark.read.parquet(result).select(*DRIFT_COLUMNS)
+    return read_grouped_table(spark, result, DRIFT_COLUMNS, keys=("latest_version",))
 
 
 def streaming_history_upsert(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,

@@ -34,3 +34,11 @@ def test_transitions_shuffle_three_times_before_the_windows(table):
 def test_scan_reads_only_needed_columns(table):
     plan = plan_text(monitor.drift_report(table, table.pair(1, 2)))
     assert "crm_note" not in plan and "updated_at" not in plan
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, data_dir):
+    from featurewatch.plans import report_jobs
+
+    df = report_jobs.top_drifting_categories(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    assert "WindowGroupLimit" in plan_text(df)
