@@ -104,11 +104,19 @@ def weekly_monitor_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_run_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """A run stopped after its first write, completed by a restart, then rerun."""
+    """Weekly runs stopped at different points, each completed by a restart, then a rerun.
+
+    Stops covered: after the summary write, and after the history upsert (before
+    the transitions). Every restart repeats the whole run with a new run time.
+    """
     table = feature_table(spark, folder)
     tables = _start(spark, folder, "weekly-rerun")
-    # The interrupted run: the summary was written, the history and transitions were not.
-    overwrite_table(monitor.drift_report(table, table.pair(1, 2)), tables.summary)
+    pair = table.pair(1, 2)
+    # Stopped after the summary: history and transitions not yet written.
+    overwrite_table(monitor.drift_report(table, pair), tables.summary)
+    weekly.weekly_run(table, tables)
+    # Stopped after the history upsert of a second attempt.
+    weekly.write_drift(spark, monitor.drift_report(table, pair), tables)
     weekly.weekly_run(table, tables)
     return weekly.weekly_run(table, tables)
 
