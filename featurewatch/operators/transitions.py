@@ -5,9 +5,9 @@ against ``n`` give ``m x n`` pairs, and a row without partner stands alone with
 the other side null. The pairs are never materialised: each side is first
 reduced to ``(key, variable, value) -> rows``, and each key's value counts are
 multiplied. Because a categorical column has fewer than ``max_cardinality``
-values per side, the per-key lists are bounded however many rows share a key,
-and partial aggregation before every shuffle keeps a hot key to a few rows per
-map task.
+values per side, the per-key value lists are bounded however many rows share a
+key, and partial aggregation before every shuffle keeps a hot key to a few rows
+per map task.
 
 Several pairs (all weekly pairs, or one latest against several earlier
 versions) are answered in one pass: each row is tagged with the pairs it plays a
@@ -82,12 +82,11 @@ def _reported(specs: Sequence[TransitionSpec], variables: Sequence[str]) -> Colu
 
 
 def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
-    """``(pair, key, _var, previous, latest)``: each side's value counts per entity and column.
+    """``(pair, key, _var, value, n_previous, n_latest)``: rows per entity, column and value on each side.
 
     ``_var`` indexes :func:`spec_variables`; a small integer keeps the shuffled
-    records short. ``previous`` and ``latest`` are arrays of ``(value, n)``, empty
-    when the entity is absent on that side. Null keys form one group per column
-    that is never paired.
+    records short. Partial aggregation runs before the shuffle, so however many
+    rows share a key, each map task sends at most one record per value.
     """
     variables = spec_variables(specs)
     if not variables:
@@ -98,16 +97,9 @@ def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: s
         qcol(key).alias("_key"), F.inline(_roles(specs, qcol(version_col))), cells.alias("_cells")
     )
     long = data.select("pair", "side", "_key", F.inline("_cells")).where(_reported(specs, variables))
-    per_value = long.groupBy("pair", "_key", "_var", "value").agg(
+    return long.groupBy("pair", "_key", "_var", "value").agg(
         F.count_if(F.col("side") == PREVIOUS).alias("n_previous"),
         F.count_if(F.col("side") == LATEST).alias("n_latest"),
-    )
-
-    def side_list(n: str) -> Column:
-        return F.collect_list(F.when(F.col(n) > 0, F.struct(F.col("value"), F.col(n).alias("n"))))
-
-    return per_value.groupBy("pair", "_key", "_var").agg(
-        side_list("n_previous").alias("previous"), side_list("n_latest").alias("latest")
     ).withColumnRenamed("_key", key)
 
 
@@ -117,24 +109,40 @@ def spec_variables(specs: Sequence[TransitionSpec]) -> list[str]:
 
 
 def value_pairs(counts: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """``(pair, key, variable, previous_value, latest_value, count)`` from per-entity value counts."""
-    absent = F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n")))
-    prev = F.when(F.size("previous") == 0, absent).otherwise(F.col("previous"))
-    latest = F.when(F.size("latest") == 0, absent).otherwise(F.col("latest"))
+    """``(pair, key, variable, previous_value, latest_value, count)`` from per-entity value counts.
+
+    Each entity's values on both sides are gathered per ``(pair, key, column)``;
+    a side has fewer than ``max_cardinality`` values per key, so the lists are
+    bounded. Exploding both lists pairs every previous value with every latest
+    value, and a pair's count is the product of its two row counts (``m x n``
+    pairs without listing them). An empty side explodes to one null, giving the
+    lone rows of entities absent on that side. A null key never pairs: its group
+    is split into a previous-only and a latest-only half first.
+    """
 
-    def triple(p: Column, l: Column, n: Column) -> Column:
-        return F.struct(p.alias("previous_value"), l.alias("latest_value"), n.alias("count"))
+    def side_list(n: str) -> Column:
+        return F.collect_list(F.when(F.col(n) > 0, F.struct(F.col("value"), F.col(n).alias("n"))))
 
-    paired = F.flatten(
-        F.transform(prev, lambda p: F.transform(latest, lambda l: triple(p["value"], l["value"], p["n"] * l["n"])))
-    )
-    keyless = F.concat(
-        F.transform("previous", lambda p: triple(p["value"], F.lit(None).cast("string"), p["n"])),
-        F.transform("latest", lambda l: triple(F.lit(None).cast("string"), l["value"], l["n"])),
+    per_entity = counts.groupBy("pair", qcol(key), "_var").agg(
+        side_list("n_previous").alias("previous"), side_list("n_latest").alias("latest")
     )
-    chosen = F.when(qcol(key).isNull(), keyless).otherwise(paired)
+    empty = F.slice("previous", 1, 0)
+    halves = F.when(
+        qcol(key).isNull(),
+        F.array(
+            F.struct(F.col("previous").alias("p"), empty.alias("l")),
+            F.struct(empty.alias("p"), F.col("latest").alias("l")),
+        ),
+    ).otherwise(F.array(F.struct(F.col("previous").alias("p"), F.col("latest").alias("l"))))
+    split = per_entity.select("pair", qcol(key), "_var", F.explode(halves).alias("_h"))
+    one_side = split.select("pair", qcol(key), "_var", F.explode_outer("_h.p").alias("_p"), "_h.l")
+    both = one_side.select("pair", qcol(key), "_var", "_p", F.explode_outer("l").alias("_l"))
     name = F.element_at(F.array(*[F.lit(v) for v in variables]), F.col("_var") + 1)
-    return counts.select("pair", qcol(key), name.alias("variable"), F.inline(chosen))
+    n = F.coalesce(F.col("_p.n"), F.lit(1)) * F.coalesce(F.col("_l.n"), F.lit(1))
+    return both.select(
+        "pair", qcol(key), name.alias("variable"), F.col("_p.value").alias("previous_value"),
+        F.col("_l.value").alias("latest_value"), n.cast("bigint").alias("count"),
+    )
 
 
 def transition_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
