@@ -117,7 +117,7 @@ def score_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
 def value_flip_flops(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose value changed one week and changed back the next, over three Mondays."""
     table = feature_table(spark, folder)
-    first, middle = table.pair(3, 2), table.pair(2, 1)
+    first, middle = table.pairs([(3, 2), (2, 1)])
     versions = [first.previous_version, middle.previous_version, middle.latest_version]
     table.require_rows(versions)
     schemas = [table.schema_columns(v) for v in versions]
@@ -166,7 +166,7 @@ def category_share_projection(spark: SparkSession, folder: str, variable: str =
 def multi_week_transitions(spark: SparkSession, folder: str, earlier_ranks=(2, 3, 4, 5)) -> DataFrame:
     """Transitions from each of several earlier Mondays to the latest, in one pass."""
     table = feature_table(spark, folder)
-    pairs = [table.pair(1, r) for r in earlier_ranks]
+    pairs = table.pairs([(1, r) for r in earlier_ranks])
     matrix = monitor.transition_report(table, pairs)
     return matrix.select("previous_version", "variable", "previous_value", "latest_value", "count", "transition_type")
 

@@ -78,19 +78,26 @@ class FeatureTable:
 
     def pair(self, latest_rank: int = 1, previous_rank: int = 2, as_of: dt.date | None = None) -> SnapshotPair:
         """Resolve two calendar ranks to versions; a missing rank raises ``ValueError``."""
-        picked = self.calendar(as_of=as_of).where(F.col("rank").isin(latest_rank, previous_rank))
-        # One job resolves the ranks and fetches the two schema lists.
+        return self.pairs([(latest_rank, previous_rank)], as_of)[0]
+
+    def pairs(self, ranks: Sequence[tuple[int, int]], as_of: dt.date | None = None) -> list[SnapshotPair]:
+        """Resolve several ``(latest_rank, previous_rank)`` pairs in one job."""
+        wanted = sorted({r for pair in ranks for r in pair})
+        picked = self.calendar(as_of=as_of).where(F.col("rank").isin(wanted))
+        # One job resolves the ranks and fetches their schema lists.
         with_schema = picked.join(self.commits.select("version", "schema_columns"), "version")
         rows = {}
         for r in with_schema.collect():
             rows[r["rank"]] = r
             self._schemas[int(r["version"])] = list(r["schema_columns"] or [])
             self._dates.setdefault(int(r["version"]), r["date"])
-        for rank in (latest_rank, previous_rank):
+        for rank in wanted:
             if rank not in rows:
                 raise ValueError(f"no refresh date of rank {rank} in the commit log")
-        latest, previous = rows[latest_rank], rows[previous_rank]
-        return SnapshotPair(int(latest["version"]), int(previous["version"]), latest["date"], previous["date"])
+        return [
+            SnapshotPair(int(rows[lr]["version"]), int(rows[pr]["version"]), rows[lr]["date"], rows[pr]["date"])
+            for lr, pr in ranks
+        ]
 
     def version_pair(self, latest_version: int, previous_version: int) -> SnapshotPair:
         """A pair of explicit versions, stamped with their UTC commit dates."""

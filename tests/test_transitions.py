@@ -128,3 +128,20 @@ def test_missing_key_fails_transitions_but_not_drift(spark):
     with pytest.raises(ValueError):
         monitor.transition_specs(table, [table.pair(1, 2)])
     assert monitor.drift_report(table, table.pair(1, 2)).count() == 2
+
+
+def test_null_and_sentinel_text_stay_apart(spark):
+    rows_prev = [(1, None), (2, "(null)"), (3, "a")]
+    rows_latest = [(1, "(null)"), (2, "(null)"), (3, None)]
+    table = feature_table(spark, "customer_id bigint, ind_x string", {1: rows_prev, 2: rows_latest}, mondays(1, 2))
+    got = {k[1:]: r.transition_type for k, r in matrix_rows(table).items()}
+    assert got == {(None, "(null)"): "new_in_latest", ("(null)", "(null)"): "stayed", ("a", None): "missing_in_latest"}
+
+
+def test_awkward_column_names(spark):
+    schema = "customer_id bigint, `ind_a.b` string, variable string, `count` string"
+    prev = [(1, "x", "p", "c1"), (2, "y", "q", "c2")]
+    latest = [(1, "y", "p", "c1"), (2, "y", "q", "c1")]
+    table = feature_table(spark, schema, {1: prev, 2: latest}, mondays(1, 2))
+    got = {k: r["count"] for k, r in matrix_rows(table).items()}
+    assert got[("ind_a.b", "x", "y")] == 1 and got[("variable", "p", "p")] == 1 and got[("count", "c2", "c1")] == 1
