@@ -11,6 +11,16 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Jobs whose stored result is, row for row, what another file computes.
+SAME_AS = {
+    "summary_overwrite": "drift_summary",
+    "transitions_overwrite": "transition_matrix",
+    "streaming_drift_by_version": "drift_all_monday_pairs",
+    "streaming_history_upsert": "drift_history_backfill",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    files = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {**files, **{job: files[source] for job, source in SAME_AS.items()}}
