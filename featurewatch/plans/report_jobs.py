@@ -117,8 +117,9 @@ def score_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
 def value_flip_flops(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose value changed one week and changed back the next, over three Mondays."""
     table = feature_table(spark, folder)
-    first, middle = table.pairs([(3, 2), (2, 1)])
-    versions = [first.previous_version, middle.previous_version, middle.latest_version]
+    older, newer = table.pairs([(2, 3), (1, 2)])
+    # Oldest to newest: ranks 3, 2 and 1.
+    versions = [older.previous_version, newer.previous_version, newer.latest_version]
     table.require_rows(versions)
     schemas = [table.schema_columns(v) for v in versions]
     columns = [c for c in monitored_names(schemas[2]) if c in set(schemas[0]) and c in set(schemas[1])]
