@@ -24,19 +24,25 @@ _KEY_TYPES = {"latest_version": T.LongType(), "variable": T.StringType(), "versi
 
 
 def overwrite_table(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> None:
-    """Replace the table's rows and schema; optionally cluster stored rows by columns."""
+    """Replace the table's rows and schema; optionally cluster stored rows by columns.
+
+    Clustering uses a rebalance: rows of one value share files, while adaptive
+    execution splits a value too large for one task and merges small ones.
+    """
     if cluster_by:
-        df = df.repartition(*[qcol(c) for c in cluster_by])
+        df = df.hint("rebalance", *cluster_by)
     df.write.mode("overwrite").parquet(path)
 
 
 def upsert_groups(df: DataFrame, path: str, keys: Sequence[str] = GROUP_KEYS) -> None:
     """Replace the stored groups ``df`` carries, creating the table if missing.
 
-    New columns are admitted; older files read them as null.
+    New columns are admitted; older files read them as null. Rows are rebalanced
+    by the group keys, so each group is written by few tasks (few files) and a
+    very large group is still split across tasks.
     """
     (
-        df.repartition(*[qcol(k) for k in keys])
+        df.hint("rebalance", *keys)
         .write.partitionBy(*keys)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
