@@ -103,6 +103,12 @@ def wide_counts_from_histogram(hist: DataFrame, specs: Sequence[DriftSpec], vers
     )
 
 
+_ENTRY_FIELDS = [
+    "freq_latest", "freq_previous", "latest_version", "previous_version", "latest_week", "previous_week",
+    "_latest_rows", "_previous_rows", "_reported",
+]
+
+
 def drift_rows(counts: DataFrame, specs: Sequence[DriftSpec], threshold: float, run_time: dt.datetime) -> DataFrame:
     """Drift report rows for each spec from :func:`wide_counts` output."""
     index = {ver: i for i, ver in enumerate(_versions(specs))}
@@ -122,9 +128,13 @@ def drift_rows(counts: DataFrame, specs: Sequence[DriftSpec], threshold: float,
                 F.col("variable").isin(list(s.variables)).alias("_reported"),
             )
         )
-    per_pair = counts.select("variable", "category", F.inline(F.array(*entries))).where(
-        F.col("_reported") & ((F.col("freq_latest") > 0) | (F.col("freq_previous") > 0))
-    )
+    if len(entries) == 1:
+        # One pair: project its columns directly instead of generating rows.
+        fields = [entries[0][f] for f in _ENTRY_FIELDS]
+        per_pair = counts.select("variable", "category", *[c.alias(f) for c, f in zip(fields, _ENTRY_FIELDS)])
+    else:
+        per_pair = counts.select("variable", "category", F.inline(F.array(*entries)))
+    per_pair = per_pair.where(F.col("_reported") & ((F.col("freq_latest") > 0) | (F.col("freq_previous") > 0)))
     return finish_drift(per_pair, threshold, run_time)
 
 
