@@ -69,11 +69,12 @@ def repeated_keys(rows: DataFrame, key: str, version_col: str = "version") -> Da
 def rows_of_repeated_keys(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
     """The rows whose non-null key repeats within its version.
 
-    Repeated keys are few in a healthy table; their set is broadcast after a size
-    check, so whole rows are never shuffled to find them.
+    Repeated keys are few in a healthy table: adaptive execution measures the key
+    set and broadcasts it, so whole rows are not shuffled to find them; a large
+    key set falls back to a shuffled semi join whose skewed partitions are split.
     """
     keys = repeated_keys(rows, key, version_col).select(version_col, key)
-    return rows.join(bounded_broadcast(keys), [version_col, key], "left_semi")
+    return rows.join(keys, [version_col, key], "left_semi")
 
 
 def duplicate_keys(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
@@ -91,11 +92,11 @@ def duplicate_keys(rows: DataFrame, key: str, version_col: str = "version") -> D
 
 def without_repeats(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
     """Every version's distinct rows. Exact repeats share a key (or have none), so only
-    rows of repeated or null keys are deduplicated; all others pass through unshuffled."""
+    rows of repeated or null keys are deduplicated; with the repeated keys broadcast
+    (adaptive execution measures them), all other rows pass through unshuffled."""
     keys = repeated_keys(rows, key, version_col).select(version_col, key)
-    small_keys = bounded_broadcast(keys)
-    single = rows.where(qcol(key).isNotNull()).join(small_keys, [version_col, key], "left_anti")
-    shared = rows.where(qcol(key).isNotNull()).join(small_keys, [version_col, key], "left_semi")
+    single = rows.where(qcol(key).isNotNull()).join(keys, [version_col, key], "left_anti")
+    shared = rows.where(qcol(key).isNotNull()).join(keys, [version_col, key], "left_semi")
     keyless = rows.where(qcol(key).isNull())
     return single.unionByName(shared.unionByName(keyless).distinct())
 

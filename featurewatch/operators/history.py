@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions.text import SIGNIFICANT, qcol
@@ -17,37 +17,57 @@ from featurewatch.operators.drift import DRIFT_COLUMNS
 
 GROUP = ["variable", "latest_version"]
 
-# Group-key tables (one row per variable and week) are broadcast only below this size.
+# Raw metadata tables (such as the commit log) are broadcast only below this size.
 BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it is small; otherwise leave the join to Spark."""
+    """Broadcast a raw metadata table after checking its size; otherwise leave the join to Spark.
+
+    The check is a separate small job, so it is meant for tables that are cheap to
+    read twice. Joins against aggregated key sets stay plain: adaptive execution
+    measures their shuffle output and broadcasts them only when it is small.
+    """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def merge_history(history: DataFrame, run: DataFrame) -> DataFrame:
-    """Stored rows of groups the run does not replace, with multiplicity, plus the run's rows."""
-    keys = run.select(*GROUP).distinct()
-    kept = history.join(bounded_broadcast(keys), GROUP, "left_anti")
+def merge_history(history: DataFrame, run: DataFrame, groups: dict[int, Sequence[str]] | None = None) -> DataFrame:
+    """Stored rows of groups the run does not replace, with multiplicity, plus the run's rows.
+
+    ``groups`` (latest version to variables) names the run's groups when the caller
+    knows them, which turns the replacement into a filter; otherwise the run's
+    distinct keys are anti-joined.
+    """
+    if groups is not None:
+        kept = history.where(~group_filter(groups))
+    else:
+        kept = history.join(run.select(*GROUP).distinct(), GROUP, "left_anti")
     return kept.unionByName(run, allowMissingColumns=True)
 
 
+def group_filter(groups: dict[int, Sequence[str]]) -> Column:
+    """Rows whose ``(latest_version, variable)`` is among ``groups``."""
+    cond = F.lit(False)
+    for version, variables in groups.items():
+        cond = cond | ((F.col("latest_version") == F.lit(version)) & F.col("variable").isin(list(variables)))
+    return cond
+
+
 def repair_history(history: DataFrame) -> DataFrame:
     """Keep one copy of each row of the newest run of every group.
 
-    Newest run times are one row per group, joined back under a size check, so a
-    large group is never gathered into one task by a window.
+    Newest run times (one row per group) are joined back rather than taken from a
+    window, so a large group is never gathered into one task.
     """
     newest = history.groupBy(*GROUP).agg(F.max("run_timestamp").alias("run_timestamp"))
-    latest_runs = history.join(bounded_broadcast(newest), [*GROUP, "run_timestamp"], "left_semi")
+    latest_runs = history.join(newest, [*GROUP, "run_timestamp"], "left_semi")
     return latest_runs.dropDuplicates().select(*[qcol(c) for c in history.columns])
 
 
 def latest_per_variable(history: DataFrame) -> DataFrame:
     """Each variable's group with the highest ``latest_version``."""
     newest = history.groupBy("variable").agg(F.max("latest_version").alias("latest_version"))
-    return history.join(bounded_broadcast(newest), GROUP, "left_semi")
+    return history.join(newest, GROUP, "left_semi")
 
 
 def trend_by_variable(history: DataFrame) -> DataFrame:

@@ -53,8 +53,10 @@ def history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history with one run's groups replaced (computed, not written)."""
     inputs = load_tables(spark, folder)
     table = inputs.feature_table()
-    run = monitor.drift_report(table, table.pair(1, 2, as_of=AS_OF))
-    return hist.merge_history(inputs.history, run).select(*DRIFT_COLUMNS)
+    pair = table.pair(1, 2, as_of=AS_OF)
+    (spec,) = monitor.drift_specs(table, [pair])
+    run = monitor.drift_report(table, pair)
+    return hist.merge_history(inputs.history, run, {pair.latest_version: spec.variables}).select(*DRIFT_COLUMNS)
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewatch.functions.text import qcol
@@ -68,11 +67,3 @@ def read_grouped_table(
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-def group_filter(groups: dict[int, Sequence[str]]):
-    """Predicate matching rows whose ``(latest_version, variable)`` is among ``groups``."""
-    cond = F.lit(False)
-    for version, variables in groups.items():
-        cond = cond | ((F.col("latest_version") == F.lit(version)) & F.col("variable").isin(list(variables)))
-    return cond
