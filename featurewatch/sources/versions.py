@@ -43,6 +43,7 @@ class FeatureTable:
         self.settings = settings
         self._schemas: dict[int, list[str]] = {}
         self._dates: dict[int, dt.date] = {}
+        self._rows: dict[int, int] = {}
 
     @property
     def spark(self):
@@ -161,11 +162,17 @@ class FeatureTable:
         return {int(r[0]) for r in rows.select(self.version_col).distinct().collect()}
 
     def require_rows(self, versions: Sequence[int]) -> dict[int, int]:
-        """Row counts of logged versions with rows; ``ValueError`` otherwise."""
+        """Row counts of logged versions with rows; ``ValueError`` otherwise.
+
+        Counts are remembered, so the reports of one run count each version once.
+        """
         self._load_commits(versions)
         for v in versions:
             self.schema_columns(v)
-        counts = self.row_counts(versions)
+        missing = [v for v in versions if v not in self._rows]
+        if missing:
+            self._rows.update(self.row_counts(missing))
+        counts = {v: self._rows[v] for v in versions if v in self._rows}
         for v in versions:
             if v not in counts:
                 raise ValueError(f"version {v} has no rows (vacuumed or never written)")
