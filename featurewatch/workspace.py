@@ -1,29 +1,20 @@
 """Where jobs keep the tables they write.
 
-Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only a local session without that setting gets a fresh temporary folder of its own.
+Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``,
+or in the session's warehouse folder where that is not set.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; local sessions get one if unset."""
+    """The folder that the driver and all executors share for checkpoints and written tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="featurewatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -37,3 +28,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/featurewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back, so later steps do not recompute it."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
