@@ -67,7 +67,9 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     capital[long] |= (raw[starts[long]] == 0xC3) & (raw[starts[long] + 1] <= 0x9E)
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
     first = np.concatenate([[True], (owners[1:] != owners[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])])
-    name = capital & ~first & ~number
+    # Words in capitals throughout are shouted or acronyms, not names.
+    shouted = (raw[ends - 1] >= 0x41) & (raw[ends - 1] <= 0x5A)
+    name = capital & ~shouted & ~first & ~number
     template = words.copy()
     for kind, of_kind in zip(_TYPES, (number, unit, name), strict=True):
         template[of_kind] = kind
