@@ -62,14 +62,14 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     number = digit[starts] & digit[ends - 1]
     after_number = np.concatenate([[False], number[:-1] & (owners[1:] == owners[:-1])])
     unit = after_number & np.isin(words, _unit_hashes())
-    capital = (raw[starts] >= 0x41) & (raw[starts] <= 0x5A)
-    long = starts + 1 < ends
-    capital[long] |= (raw[starts[long]] == 0xC3) & (raw[starts[long] + 1] <= 0x9E)
+    # The last byte of each capital letter, accented ones included.
+    capitals = (raw >= 0x41) & (raw <= 0x5A)
+    capitals[accented] = True
+    capital = capitals[starts] | capitals[np.minimum(starts + 1, ends - 1)] & (raw[starts] == 0xC3)
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
     first = np.concatenate([[True], (owners[1:] != owners[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])])
     # Words in capitals throughout are shouted or acronyms, not names.
-    shouted = (raw[ends - 1] >= 0x41) & (raw[ends - 1] <= 0x5A)
-    name = capital & ~shouted & ~first & ~number
+    name = capital & ~capitals[ends - 1] & ~first & ~number
     template = words.copy()
     for kind, of_kind in zip(_TYPES, (number, unit, name), strict=True):
         template[of_kind] = kind
