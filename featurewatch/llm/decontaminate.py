@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurewatch.llm.text_bytes import Texts, range_hashes, text_column, window_hashes
+from featurewatch.llm.text_bytes import Texts, accented_capitals, folded, range_hashes, text_column, window_hashes
 
 WINDOW = 8
 # Words of a window that must not be slots.
@@ -33,11 +33,6 @@ UNITS = (
     "metres kilometer kilometers kilometre kilometres mph kmh"
 )
 
-_KEPT = np.full(256, 0x20, np.uint8)
-_KEPT[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_KEPT[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_KEPT[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
-_KEPT[0x80:] = np.arange(0x80, 0x100)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -48,9 +43,7 @@ _TYPES = np.array([0x9D39247E33776D41, 0x2AF7398005AAA5C7, 0x44DB015024623547],
 def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per word: its text number, template hash, own hash, and whether it is a slot."""
     raw = texts.data
-    data = _KEPT[raw]
-    accented = np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)) + 1
-    data[accented] += 0x20
+    data = folded(raw)
     digit = _DIGIT[raw]
     inner = np.flatnonzero(digit[:-2] & digit[2:] & ((raw[1:-1] == 0x2E) | (raw[1:-1] == 0x2C))) + 1
     data[inner] = 0x2E
@@ -64,7 +57,7 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     unit = after_number & np.isin(words, _unit_hashes())
     # The last byte of each capital letter, accented ones included.
     capitals = (raw >= 0x41) & (raw <= 0x5A)
-    capitals[accented] = True
+    capitals[accented_capitals(raw)] = True
     capital = capitals[starts] | capitals[np.minimum(starts + 1, ends - 1)] & (raw[starts] == 0xC3)
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
     first = np.concatenate([[True], (owners[1:] != owners[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])])

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.llm.decontaminate import find_leaks
+from featurewatch.llm.language_id import identify_languages
+from featurewatch.llm.passages import repeated_passages
 from featurewatch.llm.quality_rules import quality_verdicts
+from featurewatch.llm.rule_ensemble import score_quality
 from featurewatch.llm.secret_scan import find_secrets
 from featurewatch.llm.simhash import near_duplicates
 from featurewatch.llm.source_mix import mix_sources
+from featurewatch.llm.substring_dedup import remove_repeats
 from featurewatch.sources.tables import table_path
 
 # Near duplicates: words per shingle, and the most bits in which linked fingerprints differ.
@@ -26,6 +30,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings of earlier ones."""
+    return remove_repeats(read(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id of its near-duplicate group."""
     groups = near_duplicates(read(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
@@ -37,6 +46,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(read(spark, folder, "documents"))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share, also where some words differ."""
+    return repeated_passages(read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based quality score of every document."""
+    return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_languages(read(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with fixed source weights takes from every document."""
     return mix_sources(read(spark, folder, "documents"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurewatch.llm.text_bytes import Texts, text_column
+from featurewatch.llm.text_bytes import Texts, folded, text_column
 
 UNKNOWN = "und"
 # Documents to learn each language from.
@@ -28,19 +28,6 @@ SAMPLE_DOCUMENTS = 300
 SYMBOLS = 48
 CONTEXT = 3
 
-_LETTERS = np.full(256, 0x20, np.uint8)
-_LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_LETTERS[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_LETTERS[0x80:] = np.arange(0x80, 0x100)
-
-
-def letter_bytes(texts: Texts) -> np.ndarray:
-    raw = texts.data
-    data = _LETTERS[raw]
-    accented = np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)) + 1
-    data[accented] += 0x20
-    return data
-
 
 def contexts(values: np.ndarray, offsets: np.ndarray, space: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     """For each byte but repeated spaces: its text number, and the number formed by it and the bytes before it.
@@ -99,7 +86,7 @@ class ContextTrees:
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """Bits that each language needs for each text."""
         rows, lengths, escape, shorter = self.tables
-        owners, codes = contexts(self.symbols[letter_bytes(texts)], texts.offsets, int(self.symbols[0x20]), SYMBOLS)
+        owners, codes = contexts(self.symbols[folded(texts.data, digits=False)], texts.offsets, int(self.symbols[0x20]), SYMBOLS)
         row = rows[codes]
         bits = lengths[row]
         new = np.flatnonzero(row < 0)
@@ -109,7 +96,7 @@ class ContextTrees:
 
 def _gram_counts(texts: Texts) -> dict[str, np.ndarray]:
     """Each text's distinct four-byte strings and their counts, packed."""
-    owners, codes = contexts(letter_bytes(texts).astype(np.int64), texts.offsets, 0x20, 256)
+    owners, codes = contexts(folded(texts.data, digits=False).astype(np.int64), texts.offsets, 0x20, 256)
     edges = np.searchsorted(owners, np.arange(len(texts) + 1))
     found = [np.unique(codes[a:b], return_counts=True) for a, b in zip(edges, edges[1:], strict=False)]
     out = {"grams": np.empty(len(texts), object), "counts": np.empty(len(texts), object)}

@@ -25,6 +25,14 @@ _SPARK_TYPES |= {pa.list_(pa.int64()): "array<bigint>", pa.list_(pa.list_(pa.int
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+_LETTERS = np.full(256, 0x20, np.uint8)
+_LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
+_LETTERS[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
+_LETTERS[0x80:] = np.arange(0x80, 0x100)
+_LETTERS_AND_DIGITS = _LETTERS.copy()
+_LETTERS_AND_DIGITS[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
+
+
 class Texts:
     """Consecutive texts of a batch: their joined bytes and where each begins."""
 
@@ -73,6 +81,18 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Texts]:
         at = to
 
 
+def accented_capitals(raw: np.ndarray) -> np.ndarray:
+    """Where the second byte of each capital from \u00c0 to \u00de lies."""
+    return np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)) + 1
+
+
+def folded(raw: np.ndarray, digits: bool = True) -> np.ndarray:
+    """Lower-cased letters and, if wanted, digits; all other ASCII becomes spaces. Positions stay the same."""
+    data = (_LETTERS_AND_DIGITS if digits else _LETTERS)[raw]
+    data[accented_capitals(raw)] += 0x20
+    return data
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     values = values ^ (values >> np.uint64(33))
