@@ -30,7 +30,7 @@ from featurewatch.workspace import stored
 LENGTH = 50
 KEY_BYTES = 20
 # Text bytes per shard; the number of shards grows with the input.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 1 << 20
 
 # Inverse, modulo 2**64, of the base that ``powers`` raises.
 _UNSTEP = np.uint64(pow(int(powers(2)[1]), -1, 1 << 64))
@@ -153,9 +153,8 @@ def _repeated_strings(table: pa.Table) -> pa.Table:
     np.minimum.at(smallest, same, owners[:, 0])
     spread = sizes[first] + 1
     begins = np.cumsum(spread) - spread
-    text = np.full(int(spread.sum()), 0xFE, np.uint8)
-    inner = np.arange(int(sizes[first].sum())) - np.repeat(np.cumsum(sizes[first]) - sizes[first], sizes[first])
-    text[inner + np.repeat(begins, sizes[first])] = data[inner + np.repeat(ends[first] - sizes[first], sizes[first])]
+    strings = joined["strings"]
+    text = np.frombuffer(b"\xfe".join(strings[a:b] for a, b in zip((ends - sizes)[first].tolist(), ends[first].tolist(), strict=True)) + b"\xfe", np.uint8)
 
     order = suffix_array(text, LENGTH)
     group = np.cumsum(~repeats_previous(text, order, LENGTH)[order]) - 1

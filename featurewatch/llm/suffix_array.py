@@ -16,8 +16,8 @@ _END = 0xFF
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is S-type. An equal run has the type of its last byte; the last suffix is L-type."""
     size = len(text)
-    change = np.full(size, size - 1)
-    change[:-1] = np.where(text[1:] != text[:-1], np.arange(size - 1), size - 1)
+    change = np.full(size, size - 1, np.int32)
+    change[:-1] = np.where(text[1:] != text[:-1], np.arange(size - 1, dtype=np.int32), np.int32(size - 1))
     change = np.minimum.accumulate(change[::-1])[::-1]
     return np.append(text, 0)[change] < np.append(text, 0)[np.minimum(change + 1, size)]
 
@@ -79,13 +79,16 @@ def _deal(buckets: list[list[np.ndarray]], text: np.ndarray, places: np.ndarray,
 
 
 def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Start positions of all suffixes of ``text`` (uint8), sorted by at least their first ``depth`` bytes."""
+    """Start positions of all suffixes of ``text`` (uint8), sorted by at least their first ``depth`` bytes.
+
+    ``text`` must be shorter than 2**31 bytes.
+    """
     size = len(text)
     if size < 2:
         return np.arange(size)
     text_ = text.astype(np.int16)
     small = _smaller_than_next(text_)
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = np.flatnonzero(small[1:] & ~small[:-1]).astype(np.int32) + np.int32(1)
     if len(leftmost):
         # Starts are at least two bytes apart.
         names, count = _name_substrings(text, leftmost)
@@ -95,7 +98,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     large: list[list[np.ndarray]] = [[] for _ in range(256)]
     less: list[list[np.ndarray]] = [[] for _ in range(256)]
     _deal(seeds, text_, leftmost, -1)
-    _deal(large, text_, np.array([size - 1]), -1)
+    _deal(large, text_, np.array([size - 1], np.int32), -1)
 
     def before(places: np.ndarray, kind: bool) -> np.ndarray:
         places = places[places > 0] - 1

@@ -114,6 +114,9 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
+    if len(starts) > 1 and (total := int(lengths.sum())) > 4 * PIECE_BYTES:
+        half = min(max(int(np.searchsorted(np.cumsum(lengths), total // 2)), 1), len(starts) - 1)
+        return np.concatenate([range_hashes(data, starts[:half], ends[:half]), range_hashes(data, starts[half:], ends[half:])])
     begin = np.cumsum(lengths) - lengths
     within = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
     values = data[within + np.repeat(starts, lengths)].astype(np.uint64)
