@@ -31,6 +31,8 @@ MAX_REPEATED_PERCENT = 30
 # A document is kept while its probability of being good is at least this.
 KEEP_FROM = 0.5
 
+_MODEL = {"weights": pa.binary(), "intercept": pa.float64(), "slope": pa.float64(), "shift": pa.float64()}
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -86,31 +88,39 @@ def _sparse_row(texts: Texts) -> dict[str, np.ndarray]:
     return {"columns": np.array(columns, object), "shares": np.array(values, object)}
 
 
+def _fit(rows: pa.Table) -> pa.Table:
+    """Fit and calibrate a model on packed rows; every fifth, by id, is kept for calibration. No row if a label is missing."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("columns", "ascending")])
+    good = rows.column("good").to_numpy().astype(float)
+    held = np.arange(len(good)) % 5 == 0
+    fitted = pa.table({name: pa.array([], kind) for name, kind in _MODEL.items()})
+    if len(good) == 0 or min(good[held].sum(), (1 - good[held]).sum(), good[~held].sum(), (1 - good[~held]).sum()) < 1:
+        return fitted
+    packed = rows.column("columns").to_pylist()
+    numbers = np.repeat(np.arange(len(good)), [len(x) // 4 for x in packed])
+    columns = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
+    shares = np.frombuffer(b"".join(rows.column("shares").to_pylist()), np.float32).astype(float)
+    fit = ~held[numbers]
+    renumbered = np.cumsum(~held) - 1
+    weights, intercept = fit_sparse(renumbered[numbers[fit]], columns[fit], shares[fit], good[~held], BUCKETS)
+    margins = np.bincount(numbers, shares * weights[columns], len(good)) + intercept
+    slope, shift = calibrate(margins[held], good[held])
+    return pa.table({"weights": [weights.tobytes()], "intercept": [intercept], "slope": [slope], "shift": [shift]}, schema=fitted.schema)
+
+
 def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on at most ``rows`` documents of each quality label, chosen by a hash of their id.
 
-    Only this bounded sample reaches the driver. Returns nothing if a label is missing.
+    This bounded sample is fitted in one task; only the model reaches the driver. Returns
+    nothing if a label is missing.
     """
-    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("_good"))
-    sample = [known.where(F.col("_good") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
+    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("good"))
+    sample = [known.where(F.col("good") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
     sample = F.broadcast(sample[0].unionByName(sample[1]))
     features = text_column(F.col("text"), {"columns": pa.binary(), "shares": pa.binary()}, _sparse_row)
-    found = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "_good", features.alias("_x")).select("doc_id", "_good", "_x.*").collect()
-    found.sort(key=lambda row: (row.doc_id, bytes(row.columns)))
-    good = np.array([row._good for row in found], float)
-    held = np.arange(len(found)) % 5 == 0
-    if min(good[held].sum(), (1 - good[held]).sum(), good[~held].sum(), (1 - good[~held]).sum()) < 1:
-        return None
-    columns = [np.frombuffer(row.columns, np.uint32).astype(np.int64) for row in found]
-    shares = np.concatenate([np.frombuffer(row.shares, np.float32) for row in found]).astype(float)
-    numbers = np.repeat(np.arange(len(found)), [len(x) for x in columns])
-    columns = np.concatenate(columns)
-    fit = ~held[numbers]
-    renumbered = np.cumsum(~held) - 1
-    weights, intercept = fit_sparse(renumbered[numbers[fit]], columns[fit], shares[fit], good[~held], BUCKETS)
-    margins = np.bincount(numbers, shares * weights[columns], len(found)) + intercept
-    slope, shift = calibrate(margins[held], good[held])
-    return QualityModel(weights, intercept, slope, shift)
+    found = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "good", features.alias("_x")).select("doc_id", "good", "_x.*")
+    model = found.groupBy().applyInArrow(_fit, "weights binary, intercept double, slope double, shift double").first()
+    return QualityModel(np.frombuffer(model.weights), model.intercept, model.slope, model.shift) if model else None
 
 
 def judge(text: Column, model: QualityModel | None) -> Column:
