@@ -36,30 +36,31 @@ Limit = tuple[str, bool, float]
 Rule = frozenset[Limit]
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
+# Each statistic is a count over another, which counts as one where it is zero.
 STATISTICS = {
-    "words": F.col("n_words").cast("double"),
-    "word_length": _share("word_chars", "n_words"),
-    "symbols_per_word": _share("n_symbols", "n_words"),
-    "repeated_lines": _share("n_dup_lines", "n_lines"),
-    "repeated_words": _share("n_repeat_words", "n_words"),
-    "distinct_words": _share("n_distinct_words", "n_words"),
-    "words_per_line": _share("n_words", "n_lines"),
-    "capitals": _share("n_upper", "n_letters"),
-    "digits": _share("n_digits", "word_chars"),
-    "marks_per_word": _share("n_marks", "n_words"),
-    "stops_per_word": _share("n_stops", "n_words"),
+    "words": ("n_words", None),
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+    "capitals": ("n_upper", "n_letters"),
+    "digits": ("n_digits", "word_chars"),
+    "marks_per_word": ("n_marks", "n_words"),
+    "stops_per_word": ("n_stops", "n_words"),
 }
 
 
+def _statistic(count: str, whole: str | None) -> Column:
+    return F.col(count) / (F.greatest(F.col(whole), F.lit(1)) if whole else F.lit(1))
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the ``STATISTICS`` of every whole text."""
     counts = text_column(F.col("text"), dict.fromkeys(COUNTS + SHAPES, pa.int64()), all_counts)
     counted = documents.select("doc_id", counts.alias("_counts")).select("doc_id", "_counts.*")
-    return counted.select("doc_id", *[value.alias(name) for name, value in STATISTICS.items()])
+    return counted.select("doc_id", *[_statistic(*counts).alias(name) for name, counts in STATISTICS.items()])
 
 
 def tree_rules(node: JavaObject, names: list[str], path: Rule = frozenset()) -> set[Rule]:
