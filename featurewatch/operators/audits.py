@@ -127,6 +127,8 @@ def version_turnover(rows: DataFrame, key: str, bases: dict[int, int], version_c
     distinct versions are tagged as "current" for the version and as "base" for
     every version that uses it as base; one aggregation then counts both.
     """
+    if not bases:
+        return rows.sparkSession.createDataFrame([], "version bigint, base_version bigint, joined bigint, left bigint, kept bigint")
     distinct = rows.where(qcol(key).isNotNull()).select(qcol(version_col).alias("_v"), qcol(key).alias("_k")).distinct()
     as_base: dict[int, list[int]] = {}
     for ver, base in bases.items():

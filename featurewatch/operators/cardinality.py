@@ -24,6 +24,8 @@ from featurewatch.functions.text import qcol
 
 # Sketch precision used when the sketch only rules columns out (128 registers).
 PROOF_RSD = 0.1
+# Estimates up to this are replaced by exact counts.
+RECOUNTED = 10
 
 
 def sketch_registers(rsd: float) -> int:
@@ -96,7 +98,9 @@ def unresolved_columns(
     """
     data = rows.where(qcol(version_col).isin(list(versions)))
     est = collect_counts(distinct_counts(data, columns, version_col, exact=False, rsd=rsd), version_col)
-    bound = round(sketch_bound(rsd, max_cardinality))
+    # Without a finite bound the sketch rules nothing out.
+    bound = sketch_bound(rsd, max_cardinality)
+    bound = round(bound) if math.isfinite(bound) else bound
     # A side whose estimate exceeds the bound provably has max_cardinality or more
     # values, so its column cannot qualify; every other column needs an exact count.
     unresolved = [c for c in columns if all(est.get((v, c), 0) <= bound for v in versions)]
@@ -115,7 +119,8 @@ def categorical_by_version(
     """For each ``(latest, previous, candidates)``, the qualifying columns and their larger count.
 
     All pairs share one sketch pass over the versions involved; with ``exact`` the
-    columns the sketch cannot rule out get one exact pass.
+    columns the sketch cannot rule out get one exact pass. Otherwise only columns with
+    few values do, since two values can share a sketch register and count as one.
     """
     versions = sorted({v for p in pairs for v in p[:2]})
     columns = sorted({c for p in pairs for c in p[2]})
@@ -126,7 +131,9 @@ def categorical_by_version(
     unresolved, est = unresolved_columns(rows, versions, columns, max_cardinality, version_col,
                                          max(rsd, PROOF_RSD) if exact else rsd)
     counts = dict(est)
-    if exact and unresolved:
+    if not exact:
+        unresolved = [c for c in columns if all(est.get((v, c), 0) <= RECOUNTED for v in versions)]
+    if unresolved:
         data = rows.where(qcol(version_col).isin(versions))
         counts.update(collect_counts(distinct_counts(data, unresolved, version_col, exact=True), version_col))
     out = []

@@ -149,8 +149,8 @@ def noop_version_check(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(v).cast("bigint").alias("version"), F.lit(ops[v]).alias("operation"),
             F.lit(base).cast("bigint").alias("base_version"), F.lit(counts[v]).cast("bigint").alias("rows"), "same",
         ))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "version bigint, operation string, base_version bigint, rows bigint, same boolean")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

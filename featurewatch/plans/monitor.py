@@ -33,13 +33,19 @@ def drift_specs(
     variables: Sequence[str] | None = None,
     settings: MonitorSettings | None = None,
 ) -> list[DriftSpec]:
-    """Variables and row counts of each pair; every version must have rows."""
+    """Variables and row counts of each pair; every version must have rows.
+
+    Requested variables are reported whenever both versions have them; the naming
+    rules only choose the columns when none are requested.
+    """
     counts = table.require_rows(sorted({p.latest_version for p in pairs} | {p.previous_version for p in pairs}))
     specs = []
     for p in pairs:
-        names = drift_variables(table, p, settings)
-        if variables is not None:
-            names = [n for n in names if n in set(variables)]
+        if variables is None:
+            names = drift_variables(table, p, settings)
+        else:
+            both = set(table.schema_columns(p.latest_version)) & set(table.schema_columns(p.previous_version))
+            names = [n for n in dict.fromkeys(variables) if n in both]
         specs.append(DriftSpec(p, tuple(names), counts[p.latest_version], counts[p.previous_version]))
     return specs
 

@@ -34,7 +34,12 @@ SNAPSHOT_FILES = "feature_snapshots.parquet"
 
 def snapshot_stream(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feature rows of the files in ``folder`` matching ``pattern``, read as a stream."""
+    """Feature rows of the files in ``folder`` matching ``pattern``, read as a stream.
+
+    A table stored as a folder of part files is streamed part by part.
+    """
+    if "*" not in pattern and path_status(spark, f"{folder}/{pattern}") == "folder":
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -79,32 +84,19 @@ def run_to_end(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFra
 HISTOGRAM_KEYS = ["version", "variable", "category"]
 
 
-def fold_updates(spark: SparkSession, updates: DataFrame, path: str) -> list[int]:
-    """Fold one batch of updated counts into the histogram table at ``path``.
+def store_updates(updates: DataFrame, batch_id: int, path: str) -> list[int]:
+    """Store the counts that one batch changed under its own id; return the versions they belong to.
 
-    In update mode a batch carries the new totals of the keys it changed. The
-    stored rows of the touched versions are replaced by key, staged, and written
-    back per version, so only touched versions are rewritten. Replaying a batch
-    gives the same table. Returns the touched versions.
+    A replayed batch replaces only what it wrote itself, wherever it stopped before.
     """
-    touched = sorted(int(r[0]) for r in updates.select("version").distinct().collect())
-    if not touched:
-        return []
-    merged = updates
-    if _exists(spark, path):
-        old = spark.read.parquet(path).where(F.col("version").isin(touched)).select(*HISTOGRAM_KEYS, "freq")
-        merged = old.join(updates.select(*HISTOGRAM_KEYS), HISTOGRAM_KEYS, "left_anti").unionByName(updates)
-    # One staging folder serves every batch: a replay rebuilds it from the stored rows.
-    staging = f"{path}.staging"
-    merged.write.mode("overwrite").parquet(staging)
-    upsert_groups(spark.read.parquet(staging), path, keys=("version",))
-    return touched
+    upsert_groups(updates.withColumn("batch_id", F.lit(batch_id)), path, keys=("batch_id",))
+    return sorted(int(r[0]) for r in updates.select("version").distinct().collect())
 
 
 def read_histograms(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("version").cast("bigint"), "variable", "category", F.col("freq").cast("bigint")
-    )
+    """Current counts. Totals only grow, so the largest stored count of a category is its newest."""
+    stored = spark.read.schema("version bigint, variable string, category string, freq bigint, batch_id bigint").parquet(path)
+    return stored.groupBy(*HISTOGRAM_KEYS).agg(F.max("freq").alias("freq"))
 
 
 def streaming_category_counts(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES,
@@ -116,7 +108,11 @@ def streaming_category_counts(spark: SparkSession, folder: str, pattern: str = S
     result = f"{work}/counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_updates(spark, batch, result)
+        batch.persist()
+        try:
+            store_updates(batch, batch_id, result)
+        finally:
+            batch.unpersist()
 
     run_to_end(counts, f"{work}/checkpoint", on_batch)
     return read_histograms(spark, result)
@@ -169,7 +165,11 @@ def _drift_stream(spark: SparkSession, folder: str, pattern: str, work: str,
     histograms = f"{work}/histograms"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = set(fold_updates(spark, batch, histograms))
+        batch.persist()
+        try:
+            touched = set(store_updates(batch, batch_id, histograms))
+        finally:
+            batch.unpersist()
         affected = [p for p in pairs if p.latest_version in touched or p.previous_version in touched]
         if affected:
             rows = histogram_drift(read_histograms(spark, histograms), table, affected, run_time, settings.threshold)
@@ -194,7 +194,8 @@ def streaming_history_upsert(spark: SparkSession, folder: str, pattern: str = SN
     """The stored drift history kept current from the stream, one group per pair and variable."""
     work = work or new_folder(spark, "stream-history")
     history = f"{work}/history"
-    if not _exists(spark, history):
+    # A history is complete once the stream has started; before that it may be half seeded.
+    if not path_status(spark, f"{work}/checkpoint"):
         weekly.seed_history(load_tables(spark, folder).history, history)
     _drift_stream(spark, folder, pattern, work, lambda rows: upsert_groups(rows, history), max_files_per_trigger)
     return weekly.read_history(spark, history)
@@ -232,15 +233,16 @@ def streaming_quality_quarantine(spark: SparkSession, folder: str, pattern: str
             batch.unpersist()
 
     run_to_end(tagged, f"{work}/checkpoint", on_batch, mode="append")
-    quarantined = spark.read.parquet(f"{work}/quarantine")
+    quarantined = spark.read.schema(tagged.schema).parquet(f"{work}/quarantine")
     return quarantined.groupBy(F.col("version").cast("bigint").alias("version"), "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file``, or nothing if the path does not exist. Other storage errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    return "folder" if files.getFileStatus(place).isDirectory() else "file"

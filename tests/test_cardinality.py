@@ -52,3 +52,13 @@ def test_naming_rules():
     names = ["customer_id", "household_id", "hh_a", "ind_b_value", "ind_c_scr", "ind_d", "HH_e", "x", "hh_a"]
     assert monitored_names(names) == ["hh_a", "ind_d"]
     assert monitored_names(names, ["ind_d"]) == ["ind_d"]
+
+
+def test_large_bounds_and_colliding_values(spark):
+    # These two values share a register of the default sketch.
+    rows = [(i, "v177" if i % 2 else "v19", str(i % 30)) for i in range(60)]
+    table = feature_table(spark, "customer_id bigint, pair string, thirty string", {1: rows, 2: rows}, mondays(1, 2))
+    for exact in (True, False):
+        for bound in (20, 200, 2000):
+            (chosen,) = cardinality.categorical_by_version(table.snapshots, [(2, 1, ["pair", "thirty"])], 2, bound, exact=exact)
+            assert chosen["pair"] == 2 and ("thirty" in chosen) == (bound > 20)

@@ -120,3 +120,12 @@ def test_counts_sum_to_rows_and_swap_negates(pair_table):
     b = {(r.variable, r.category): (r.freq_diff, r.pct_diff) for r in swapped.collect()}
     assert a.keys() == b.keys()
     assert all(a[k][0] == -b[k][0] and a[k][1] == -b[k][1] for k in a)
+
+
+def test_requested_columns_need_not_match_the_naming_rules(spark, data_dir):
+    from featurewatch.plans import monitor
+    from featurewatch.sources import load_tables
+
+    table = load_tables(spark, f"{data_dir}/sf0.001").feature_table()
+    rows = monitor.drift_report(table, table.pair(1, 2), variables=["hh_segment", "ind_propensity_scr", "absent"])
+    assert {r.variable for r in rows.select("variable").distinct().collect()} == {"hh_segment", "ind_propensity_scr"}

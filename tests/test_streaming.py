@@ -87,3 +87,23 @@ def test_quarantine_counts_each_bad_row_once(spark, arrivals):
     cols = ["version", "reason", "rows"]
     assert as_multiset(got.collect(), cols) == as_multiset(expected.collect(), cols)
     assert sum(r.rows for r in got.collect()) > 0
+
+
+def test_a_half_written_batch_is_replaced_by_its_replay(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    schema = "version bigint, variable string, category string, freq bigint"
+    first = spark.createDataFrame([(1, "a", "x", 2), (1, "a", "y", 1)], schema)
+    second = spark.createDataFrame([(1, "a", "x", 5), (2, "a", "x", 1)], schema)
+    streaming.store_updates(first, 0, path)
+    streaming.store_updates(second.limit(1), 1, path)
+    assert streaming.store_updates(second, 1, path) == [1, 2]
+    found = sorted(tuple(r) for r in streaming.read_histograms(spark, path).collect())
+    assert found == [(1, "a", "x", 5), (1, "a", "y", 1), (2, "a", "x", 1)]
+
+
+def test_a_table_stored_as_a_folder_streams_alike(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    for name in ("feature_commits", "feature_snapshots", "drift_history"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    one, many = (streaming.streaming_category_counts(spark, folder) for folder in (source, str(tmp_path)))
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
