@@ -123,29 +123,22 @@ def entity_turnover(rows: DataFrame, key: str, latest: int, previous: int, versi
 def version_turnover(rows: DataFrame, key: str, bases: dict[int, int], version_col: str = "version") -> DataFrame:
     """``(version, base_version, joined, left, kept)`` for each version against its base.
 
-    ``bases`` maps a version to the version it is compared with. Each key's
-    distinct versions are tagged as "current" for the version and as "base" for
-    every version that uses it as base; one aggregation then counts both.
+    ``bases`` maps a version to the version it is compared with. In one scan, each
+    row counts as "current" for its version and as "base" for every version that
+    uses it as base; one aggregation by key then tells which keys have both.
     """
     if not bases:
         return rows.sparkSession.createDataFrame([], "version bigint, base_version bigint, joined bigint, left bigint, kept bigint")
-    distinct = rows.where(qcol(key).isNotNull()).select(qcol(version_col).alias("_v"), qcol(key).alias("_k")).distinct()
-    as_base: dict[int, list[int]] = {}
+    roles: dict[int, list[tuple[int, bool]]] = {}
     for ver, base in bases.items():
-        as_base.setdefault(base, []).append(ver)
-    target = None
-    for base, versions in as_base.items():
-        arr = F.array(*[F.lit(v) for v in versions])
-        target = F.when(F.col("_v") == base, arr) if target is None else target.when(F.col("_v") == base, arr)
-    current = distinct.where(F.col("_v").isin(list(bases))).select(
-        F.col("_v").alias("version"), "_k", F.lit(True).alias("_cur"), F.lit(False).alias("_base")
-    )
-    base_rows = distinct.where(F.col("_v").isin(list(as_base))).select(
-        F.explode(target).alias("version"), "_k", F.lit(False).alias("_cur"), F.lit(True).alias("_base")
-    )
-    per_key = current.unionByName(base_rows).groupBy("version", "_k").agg(
-        F.max("_cur").alias("_cur"), F.max("_base").alias("_base")
-    )
+        roles.setdefault(ver, []).append((ver, True))
+        roles.setdefault(base, []).append((ver, False))
+    played = F.lit(None)
+    for stored_version, parts in roles.items():
+        listed = F.array(*[F.struct(F.lit(v).alias("version"), F.lit(current).alias("_current")) for v, current in parts])
+        played = F.when(qcol(version_col) == stored_version, listed).otherwise(played)
+    tagged = rows.where(qcol(key).isNotNull()).select(qcol(key).alias("_k"), F.inline(played))
+    per_key = tagged.groupBy("version", "_k").agg(F.max("_current").alias("_cur"), F.max(~F.col("_current")).alias("_base"))
     base_of = F.element_at(F.create_map(*[x for v, b in bases.items() for x in (F.lit(v), F.lit(b))]), F.col("version"))
     return per_key.groupBy("version").agg(
         F.count_if(F.col("_cur") & ~F.col("_base")).cast("bigint").alias("joined"),

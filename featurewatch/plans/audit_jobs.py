@@ -9,7 +9,7 @@ from featurewatch.functions.text import qcol
 from featurewatch.operators import audits
 from featurewatch.operators.history import bounded_broadcast
 from featurewatch.plans.jobs import feature_table
-from featurewatch.sinks.tables import upsert_groups
+from featurewatch.sinks.tables import overwrite_table, upsert_groups
 from featurewatch.sources.tables import load_tables
 from featurewatch.workspace import new_folder
 
@@ -98,7 +98,8 @@ def snapshot_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     table = feature_table(spark, folder)
     path = new_folder(spark, "deduplicated")
     before = table.snapshots.groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
-    upsert_groups(audits.without_repeats(table.snapshots, table.settings.key), path, keys=("version",))
+    # Clustered rather than partitioned, so the stored table keeps its columns' order and types.
+    overwrite_table(audits.without_repeats(table.snapshots, table.settings.key), path, cluster_by=["version"])
     after = spark.read.parquet(path).groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
     return before.join(after, "version", "left").select(
         F.col("version").cast("bigint"), "rows_before", "rows_after",

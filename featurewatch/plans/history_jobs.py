@@ -18,7 +18,8 @@ from featurewatch.operators.transitions import TRANSITION_COLUMNS
 from featurewatch.plans import monitor, weekly
 from featurewatch.plans.jobs import feature_table
 from featurewatch.sinks.tables import overwrite_table, read_grouped_table, upsert_groups
-from featurewatch.sources.tables import load_tables
+from featurewatch.sources.tables import load_tables, table_path
+from featurewatch.sources.versions import FeatureTable
 from featurewatch.workspace import new_folder
 
 AS_OF = dt.date(2024, 11, 25)
@@ -123,6 +124,78 @@ def weekly_run_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_run(table, tables)
 
 
+def weekly_run_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Two successive weeks on a new installation whose tables are all known by catalog name.
+
+    The run gets a database of its own, which starts with the feature table and its log.
+    Returns the rows stored per table, variable and latest version.
+    """
+    root = new_folder(spark, "named")
+    database = root.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    for name in ("feature_snapshots", "feature_commits"):
+        spark.catalog.createTable(f"{database}.{name}", path=table_path(folder, name), source="parquet")
+    names = weekly.MonitorTables(f"{database}.drift_summary", f"{database}.drift_history", f"{database}.transitions")
+    table = FeatureTable(spark.table(f"{database}.feature_snapshots"), spark.table(f"{database}.feature_commits"))
+    weekly.weekly_run_by_name(table, names, 2, 3)
+    weekly.weekly_run_by_name(table, names, 1, 2)
+
+    def stored_rows(label: str, name: str) -> DataFrame:
+        counts = spark.table(name).groupBy("variable", "latest_version").agg(F.count(F.lit(1)).alias("rows"))
+        return counts.select(F.lit(label).alias("table_name"), "variable", "latest_version", "rows")
+
+    found = stored_rows("summary", names.summary).unionByName(stored_rows("history", names.history))
+    return found.unionByName(stored_rows("transitions", names.transitions))
+
+
+def _stop_weekly_run(table: FeatureTable, start: DataFrame, tables: weekly.MonitorTables, stop_point: str) -> None:
+    """Leave ``tables`` as a run of the default pair does that stops at ``stop_point``.
+
+    ``start`` is the history before the run. Its write replaces one group's folder after
+    another: the old one is deleted, then the new one renamed. A stop inside it leaves
+    some groups new, one missing and the others old.
+    """
+    spark, pair = table.spark, table.pair(1, 2)
+    overwrite_table(monitor.drift_report(table, pair), tables.summary)
+    summary = weekly.read_summary(spark, tables.summary)
+    if stop_point != "during_history":
+        weekly.seed_history(start, tables.history)
+        if stop_point == "after_history":
+            upsert_groups(summary, tables.history)
+        return
+    variables = sorted(monitor.drift_variables(table, pair))
+    half = len(variables) // 2
+    missing = (F.col("latest_version") == pair.latest_version) & (F.col("variable") == variables[half])
+    weekly.seed_history(start.where(~missing), tables.history)
+    upsert_groups(summary.where(F.col("variable").isin(variables[:half])), tables.history)
+
+
+def weekly_run_stopped_mid_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a weekly run at each point of its writes, run it again, and report the repaired tables.
+
+    Every stop starts from the same finished run of an earlier baseline. Returns rows and
+    their total count per stop point, table and variable.
+    """
+    table = feature_table(spark, folder)
+    first = _start(spark, folder, "weekly-first")
+    weekly.weekly_run(table, first, 1, 3)
+    found = None
+    for stop_point in ("after_summary", "during_history", "after_history"):
+        tables = _start(spark, folder, stop_point.replace("_", "-"), seed=False)
+        overwrite_table(spark.read.parquet(first.transitions), tables.transitions)
+        _stop_weekly_run(table, weekly.read_history(spark, first.history), tables, stop_point)
+        weekly.weekly_run(table, tables)
+        for name, rows, total in (
+            ("summary", weekly.read_summary(spark, tables.summary), "freq_previous"),
+            ("history", weekly.read_history(spark, tables.history), "freq_previous"),
+            ("transitions", spark.read.parquet(tables.transitions), "count"),
+        ):
+            counts = rows.groupBy("variable").agg(F.count(F.lit(1)).alias("rows"), F.sum(total).alias("total"))
+            part = counts.select(F.lit(stop_point).alias("stop_point"), F.lit(name).alias("table_name"), "variable", "rows", "total")
+            found = part if found is None else found.unionByName(part)
+    return found
+
+
 def drift_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute drift of every consecutive retained Monday pair and upsert it into the history."""
     table = feature_table(spark, folder)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.naming import monitored_names, raw_value_names
-from featurewatch.functions.text import share
+from featurewatch.functions.text import SIGNIFICANT, share, transition_type
 from featurewatch.operators import cardinality, drift, reports
+from featurewatch.operators.incidents import explain_drift
+from featurewatch.operators.transitions import TransitionSpec
+from featurewatch.operators.value_history import value_intervals
 from featurewatch.plans import monitor
 from featurewatch.plans.jobs import feature_table
+from featurewatch.settings import DEFAULT
 from featurewatch.sources.versions import FeatureTable
+from featurewatch.workspace import stored
 
 
 def _default_drift(table: FeatureTable) -> DataFrame:
@@ -183,6 +190,42 @@ def mass_reclassification(spark: SparkSession, folder: str, min_share: float = 5
                        "pct_of_previous")
 
 
+def household_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions of the default pair by household: every row of a household pairs with all its rows.
+
+    One placeholder household holds a tenth of all rows; its pairs are counted, never listed.
+    """
+    table = feature_table(spark, folder, replace(DEFAULT, key="household_id"))
+    counts, _ = monitor.transition_counts(table, table.pair(1, 2))
+    kind = transition_type(F.col("previous_value"), F.col("latest_value"))
+    return counts.select("variable", "previous_value", "latest_value", "count", kind.alias("transition_type"))
+
+
+def drift_incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flagged drift of the retained weeks with the customers behind it: came, left or rewritten."""
+    table = feature_table(spark, folder)
+    pairs = table.consecutive_pairs()
+    flagged = stored(monitor.drift_report(table, pairs).where(F.col("drift_flag") == SIGNIFICANT), "flagged-drift")
+    variables: dict[int, set[str]] = {}
+    # At most one row per week and monitored column.
+    for row in flagged.select("latest_version", "variable").distinct().collect():
+        variables.setdefault(row.latest_version, set()).add(row.variable)
+    # Without any flag, the newest pair stands in and the report is empty.
+    specs = [TransitionSpec(p, tuple(sorted(variables[p.latest_version]))) for p in pairs if p.latest_version in variables]
+    specs = specs or [TransitionSpec(pairs[-1], tuple(monitor.drift_variables(table, pairs[-1])[:1]))]
+    return explain_drift(table.snapshots, flagged, specs, table.settings.key, table.version_col)
+
+
+def value_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's values over the retained Monday versions, one row per unbroken run."""
+    table = feature_table(spark, folder)
+    days = [(int(r["version"]), r["date"]) for r in table.calendar().orderBy("date").collect()]
+    retained = table.retained_versions([v for v, _ in days])
+    days = [(v, day) for v, day in days if v in retained]
+    columns = {v: monitored_names(table.schema_columns(v), settings=table.settings) for v, _ in days}
+    return value_intervals(table.snapshots, table.settings.key, days, columns, table.version_col)
+
+
 def drift_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Joint drift of the default pair: held-out AUC of a model telling latest rows from previous."""
     from featurewatch.operators.separability import separability

@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from featurewatch.operators.drift import DRIFT_COLUMNS, run_time_now
 from featurewatch.operators.transitions import TRANSITION_COLUMNS
 from featurewatch.plans import monitor
+from featurewatch.sinks.catalog import replace_named_table, upsert_named_groups
 from featurewatch.sinks.tables import overwrite_table, read_grouped_table, upsert_groups
 from featurewatch.sources.versions import FeatureTable, SnapshotPair
 
 
 @dataclass(frozen=True)
 class MonitorTables:
-    """Paths of the three result tables."""
+    """Paths, or catalog names, of the three result tables."""
 
     summary: str
     history: str
@@ -95,6 +96,20 @@ def weekly_transitions(
     return table.spark.read.parquet(path).select(*TRANSITION_COLUMNS)
 
 
+def weekly_results(
+    table: FeatureTable, latest_rank: int, previous_rank: int, exact: bool, run_time: dt.datetime | None
+) -> tuple[DataFrame, DataFrame]:
+    """Drift and transition rows of one run; fails before any write when either has no column."""
+    pair = table.pair(latest_rank, previous_rank)
+    run_time = run_time or run_time_now()
+    drift_specs = monitor.drift_specs(table, [pair])
+    if not drift_specs[0].variables:
+        raise RuntimeError("no monitored column is present in both versions")
+    transition_specs = monitor.require_transition_columns(monitor.transition_specs(table, [pair], exact=exact))
+    drift_rows = monitor.drift_report(table, pair, run_time=run_time)
+    return drift_rows, monitor.transition_report(table, pair, run_time=run_time, specs=transition_specs)
+
+
 def weekly_run(
     table: FeatureTable,
     tables: MonitorTables,
@@ -104,18 +119,25 @@ def weekly_run(
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """The full weekly run; returns row counts per table and variable afterwards."""
-    spark = table.spark
-    pair = table.pair(latest_rank, previous_rank)
-    run_time = run_time or run_time_now()
-    drift_specs = monitor.drift_specs(table, [pair])
-    if not drift_specs[0].variables:
-        raise RuntimeError("no monitored column is present in both versions")
-    transition_specs = monitor.require_transition_columns(monitor.transition_specs(table, [pair], exact=exact))
-    drift_rows = monitor.drift_report(table, pair, run_time=run_time)
-    transition_rows = monitor.transition_report(table, pair, run_time=run_time, specs=transition_specs)
-    write_drift(spark, drift_rows, tables)
+    drift_rows, transition_rows = weekly_results(table, latest_rank, previous_rank, exact, run_time)
+    write_drift(table.spark, drift_rows, tables)
     write_transitions(transition_rows, tables.transitions)
-    return table_row_counts(spark, tables)
+    return table_row_counts(table.spark, tables)
+
+
+def weekly_run_by_name(
+    table: FeatureTable,
+    names: MonitorTables,
+    latest_rank: int = 1,
+    previous_rank: int = 2,
+    exact: bool = False,
+    run_time: dt.datetime | None = None,
+) -> None:
+    """The full weekly run with ``names`` of catalog tables in place of paths."""
+    drift_rows, transition_rows = weekly_results(table, latest_rank, previous_rank, exact, run_time)
+    replace_named_table(drift_rows, names.summary)
+    upsert_named_groups(table.spark.table(names.summary), names.history)
+    replace_named_table(transition_rows, names.transitions, cluster_by=["variable"])
 
 
 def table_row_counts(spark: SparkSession, tables: MonitorTables) -> DataFrame:
