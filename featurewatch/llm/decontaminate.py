@@ -78,7 +78,8 @@ def _unit_hashes() -> np.ndarray:
 def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
     """Per text the position, template hash and slot values of its windows, and their ``total``.
 
-    With a filter of ``known`` windows, only those that may be in it are returned.
+    With a filter of ``known`` windows, all that may be in it are returned. Without one,
+    a template that the text repeats is returned where it first stands, and counted once.
     """
 
     def compute(texts: Texts) -> dict[str, np.ndarray]:
@@ -87,6 +88,9 @@ def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
         slots = np.concatenate([[0], np.cumsum(slot)])
         plain = WINDOW - (slots[at + WINDOW] - slots[at]) >= MIN_PLAIN
         at, hashes = at[plain], hashes[plain]
+        if known is None:
+            _, first = np.unique(np.stack([owners[at], hashes.view(np.int64)]), axis=1, return_index=True)
+            at, hashes = at[np.sort(first)], hashes[np.sort(first)]
         total = np.bincount(owners[at], minlength=len(texts))
         if known is not None:
             word, bit = _filter_place(hashes)
