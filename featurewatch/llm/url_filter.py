@@ -55,7 +55,7 @@ def canonical(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest fitting rule as ``struct(rule, verdict)``, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
