@@ -2,12 +2,13 @@
 
 Rows of two versions pair when their keys are equal and not null; ``m`` rows
 against ``n`` give ``m x n`` pairs, and a row without partner stands alone with
-the other side null. The pairs are never materialised: each side is first
-reduced to ``(key, variable, value) -> rows``, and each key's value counts are
-multiplied. Because a categorical column has fewer than ``max_cardinality``
-values per side, the per-key value lists are bounded however many rows share a
-key, and partial aggregation before every shuffle keeps a hot key to a few rows
-per map task.
+the other side null. Keys with at most one row per side meet as whole rows.
+
+The pairs of repeated keys are never materialised: each side is first reduced to
+``(key, variable, value) -> rows``, and each key's value counts are multiplied.
+Because a categorical column has fewer than ``max_cardinality`` values per side,
+the per-key value lists are bounded however many rows share a key, and partial
+aggregation before the shuffle keeps a hot key to a few rows per map task.
 
 Several pairs (all weekly pairs, or one latest against several earlier
 versions) are answered in one pass: each row is tagged with the pairs it plays a
@@ -81,6 +82,30 @@ def _reported(specs: Sequence[TransitionSpec], variables: Sequence[str]) -> Colu
     return expr.otherwise(F.lit(False))
 
 
+def _sides(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str) -> DataFrame:
+    """``(pair, side, _key, _values)``: each row once per role, with the text of all columns of the specs."""
+    variables = spec_variables(specs)
+    if not variables:
+        raise RuntimeError("no categorical column to compare")
+    versions = sorted({s.pair.latest_version for s in specs} | {s.pair.previous_version for s in specs})
+    return rows.where(qcol(version_col).isin(versions)).select(
+        qcol(key).alias("_key"), F.inline(_roles(specs, qcol(version_col))), F.array(*map(as_text, variables)).alias("_values")
+    )
+
+
+def _side_sizes() -> list[Column]:
+    return [F.count_if(F.col("side") == side).alias(n) for side, n in ((PREVIOUS, "n_previous"), (LATEST, "n_latest"))]
+
+
+def _value_counts(sides: DataFrame, specs: Sequence[TransitionSpec], key: str) -> DataFrame:
+    # The key is exploded with the values: rows that a join already placed by key are then
+    # still counted before one more shuffle, and the join may split a hot key over tasks.
+    variables = spec_variables(specs)
+    cells = [F.struct("_key", F.lit(i).alias("_var"), F.get("_values", F.lit(i)).alias("value")) for i in range(len(variables))]
+    counts = sides.select("pair", "side", F.inline(F.array(*cells))).where(_reported(specs, variables)).groupBy("pair", "_key", "_var", "value").agg(*_side_sizes())
+    return counts.withColumnRenamed("_key", key)
+
+
 def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
     """``(pair, key, _var, value, n_previous, n_latest)``: rows per entity, column and value on each side.
 
@@ -88,19 +113,32 @@ def entity_value_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: s
     records short. Partial aggregation runs before the shuffle, so however many
     rows share a key, each map task sends at most one record per value.
     """
+    return _value_counts(_sides(rows, specs, key, version_col), specs, key)
+
+
+def entity_pairs(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
+    """``(pair, key, variable, previous_value, latest_value, count)`` for every entity.
+
+    Most keys have at most one row per side. Those rows meet whole, in one shuffle,
+    and are made long afterwards. Only rows whose key is null or repeats on a side
+    are counted value by value, by :func:`value_pairs`.
+    """
     variables = spec_variables(specs)
-    if not variables:
-        raise RuntimeError("no categorical column to compare")
-    versions = sorted({s.pair.latest_version for s in specs} | {s.pair.previous_version for s in specs})
-    cells = F.array(*[F.struct(F.lit(i).alias("_var"), as_text(c).alias("value")) for i, c in enumerate(variables)])
-    data = rows.where(qcol(version_col).isin(versions)).select(
-        qcol(key).alias("_key"), F.inline(_roles(specs, qcol(version_col))), cells.alias("_cells")
-    )
-    long = data.select("pair", "side", "_key", F.inline("_cells")).where(_reported(specs, variables))
-    return long.groupBy("pair", "_key", "_var", "value").agg(
-        F.count_if(F.col("side") == PREVIOUS).alias("n_previous"),
-        F.count_if(F.col("side") == LATEST).alias("n_latest"),
-    ).withColumnRenamed("_key", key)
+    sides = _sides(rows, specs, key, version_col)
+    single = F.col("_key").isNotNull() & (F.col("n_previous") <= 1) & (F.col("n_latest") <= 1)
+
+    def only(side: int) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col("_values")))
+
+    met = sides.groupBy("pair", "_key").agg(*_side_sizes(), only(PREVIOUS).alias("_p"), only(LATEST).alias("_l")).where(single)
+    cells = [F.struct(F.lit(i).alias("_var"), F.lit(v).alias("variable"), F.get("_p", F.lit(i)).alias("previous_value"), F.get("_l", F.lit(i)).alias("latest_value")) for i, v in enumerate(variables)]
+    alone = met.select("pair", F.col("_key").alias(key), F.inline(F.array(*cells))).where(_reported(specs, variables))
+    alone = alone.drop("_var").withColumn("count", F.lit(1).cast("bigint"))
+
+    others = sides.groupBy("pair", "_key").agg(*_side_sizes()).where(~single).select("pair", "_key")
+    same = (F.col("s.pair") == F.col("o.pair")) & F.col("s._key").eqNullSafe(F.col("o._key"))
+    repeated = sides.alias("s").join(others.alias("o"), same, "left_semi")
+    return alone.unionByName(value_pairs(_value_counts(repeated, specs, key), key, variables))
 
 
 def spec_variables(specs: Sequence[TransitionSpec]) -> list[str]:
@@ -117,7 +155,7 @@ def value_pairs(counts: DataFrame, key: str, variables: Sequence[str]) -> DataFr
     value, and a pair's count is the product of its two row counts (``m x n``
     pairs without listing them). An empty side explodes to one null, giving the
     lone rows of entities absent on that side. A null key never pairs: its group
-    is split into a previous-only and a latest-only half first.
+    is split into a previous-only and a latest-only half first; an empty half has no rows.
     """
 
     def side_list(n: str) -> Column:
@@ -134,7 +172,7 @@ def value_pairs(counts: DataFrame, key: str, variables: Sequence[str]) -> DataFr
             F.struct(empty.alias("p"), F.col("latest").alias("l")),
         ),
     ).otherwise(F.array(F.struct(F.col("previous").alias("p"), F.col("latest").alias("l"))))
-    split = per_entity.select("pair", qcol(key), "_var", F.explode(halves).alias("_h"))
+    split = per_entity.select("pair", qcol(key), "_var", F.explode(halves).alias("_h")).where("size(_h.p) + size(_h.l) > 0")
     one_side = split.select("pair", qcol(key), "_var", F.explode_outer("_h.p").alias("_p"), "_h.l")
     both = one_side.select("pair", qcol(key), "_var", "_p", F.explode_outer("l").alias("_l"))
     name = F.element_at(F.array(*[F.lit(v) for v in variables]), F.col("_var") + 1)
@@ -147,7 +185,7 @@ def value_pairs(counts: DataFrame, key: str, variables: Sequence[str]) -> DataFr
 
 def transition_counts(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
     """``(pair, variable, previous_value, latest_value, count)`` for every spec."""
-    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key, spec_variables(specs))
+    pairs = entity_pairs(rows, specs, key, version_col)
     return pairs.groupBy("pair", "variable", "previous_value", "latest_value").agg(
         F.sum("count").cast("bigint").alias("count")
     )
@@ -202,8 +240,11 @@ def transition_matrix(counts: DataFrame, specs: Sequence[TransitionSpec], run_ti
 
 
 def alignment_rows(rows: DataFrame, specs: Sequence[TransitionSpec], key: str, version_col: str = "version") -> DataFrame:
-    """``(pair, key, variable, previous_value, latest_value)``, one row per pair or lone row."""
-    pairs = value_pairs(entity_value_counts(rows, specs, key, version_col), key, spec_variables(specs))
-    return pairs.select(
-        "pair", qcol(key), "variable", "previous_value", "latest_value", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    """``(pair, key, variable, previous_value, latest_value)``, one row per pair or lone row.
+
+    Copies of a pair are listed block by block, so a key with very many never forms one long array.
+    """
+    block, last = 10_000, F.col("count") - 1
+    blocks = entity_pairs(rows, specs, key, version_col).withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(block).cast("bigint"))))
+    copies = blocks.withColumn("_copy", F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + block - 1, last))))
+    return copies.select("pair", qcol(key), "variable", "previous_value", "latest_value")

@@ -23,12 +23,25 @@ def test_drift_is_one_scan_and_one_shuffle(table):
     assert "PushedFilters: [In(version" in plan
 
 
-def test_transitions_shuffle_three_times_before_the_windows(table):
-    counts, _ = monitor.transition_counts(table, table.pair(1, 2))
-    plan = plan_text(counts)
-    assert plan.count("Exchange hashpartitioning") == 3
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
-    assert "EvalPython" not in plan
+def shuffled_records(node) -> int:
+    """Rows that the exchanges of an executed plan have written."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_records(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_records(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_records(node.children().apply(k)) for k in range(node.children().size()))
+
+
+def test_transitions_shuffle_rows_and_not_single_values(table):
+    pair = table.pair(1, 2)
+    counts, specs = monitor.transition_counts(table, pair)
+    counts.collect()
+    rows = table.snapshots.where(table.snapshots.version.isin(pair.latest_version, pair.previous_version)).count()
+    assert len(specs[0].variables) > 8
+    assert 0 < shuffled_records(counts._jdf.queryExecution().executedPlan()) < 3 * rows
+    assert "EvalPython" not in plan_text(counts)
 
 
 def test_scan_reads_only_needed_columns(table):

@@ -116,6 +116,14 @@ def test_hot_key_counts_are_products(spark):
     assert got == expected
 
 
+def test_copies_of_a_pair_are_listed_in_full(spark):
+    rows = {1: [(1, "a")] * 150 + [(2, "a")], 2: [(1, "b")] * 140 + [(2, "b"), (None, "c")]}
+    table = feature_table(spark, "customer_id bigint, ind_x string", rows, mondays(1, 2))
+    listed = transitions.alignment_rows(table.snapshots, [transitions.TransitionSpec(table.pair(1, 2), ("ind_x",))], "customer_id")
+    got = {tuple(r)[1:5]: r["count"] for r in listed.groupBy(listed.columns).count().collect()}
+    assert got == {(1, "ind_x", "a", "b"): 150 * 140, (2, "ind_x", "a", "b"): 1, (None, "ind_x", None, "c"): 1}
+
+
 def test_missing_key_fails_transitions_but_not_drift(spark):
     import datetime as dt
 
