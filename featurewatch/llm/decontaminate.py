@@ -2,9 +2,10 @@
 
 Words become a template: numbers, names inside sentences and units after numbers are
 replaced by typed slots. Windows of the template are hash-joined with those of the
-benchmark. Along one alignment of an item with a document, each slot value of the item
-must always meet the same value of the document, and the other way round; else the
-likeness is chance. An item counts as leaked where enough of its windows match.
+benchmark. Along one alignment of an item with a document, each name of the item must
+always meet the same name of the document, and the other way round; else the likeness is
+chance. Numbers and units may differ freely, as other values can be equal by chance.
+An item counts as leaked where enough of its windows match.
 
 Null and empty texts match nothing, nor do items shorter than a window. Repeated rows are
 reported once per id. Rows without an id cannot be reported.
@@ -40,8 +41,8 @@ _ENDS_SENTENCE[list(b".!?:\n")] = True
 _TYPES = np.array([0x9D39247E33776D41, 0x2AF7398005AAA5C7, 0x44DB015024623547], np.uint64)
 
 
-def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its text number, template hash, own hash, and whether it is a slot."""
+def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its text number, template hash, own hash, whether it is a slot, and whether it is a name."""
     raw = texts.data
     data = folded(raw)
     digit = _DIGIT[raw]
@@ -50,7 +51,7 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     starts, ends, owners = Texts(data, texts.offsets).words()
     words = range_hashes(data, starts, ends)
     if not len(words):
-        return owners, words, words, np.zeros(0, bool)
+        return owners, words, words, np.zeros(0, bool), np.zeros(0, bool)
 
     number = digit[starts] & digit[ends - 1]
     after_number = np.concatenate([[False], number[:-1] & (owners[1:] == owners[:-1])])
@@ -66,7 +67,7 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     template = words.copy()
     for kind, of_kind in zip(_TYPES, (number, unit, name), strict=True):
         template[of_kind] = kind
-    return owners, template, words, number | unit | name
+    return owners, template, words, number | unit | name, name
 
 
 def _unit_hashes() -> np.ndarray:
@@ -76,14 +77,14 @@ def _unit_hashes() -> np.ndarray:
 
 
 def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
-    """Per text the position, template hash and slot values of its windows, and their ``total``.
+    """Per text the position, template hash and names of its windows, and their ``total``.
 
     With a filter of ``known`` windows, all that may be in it are returned. Without one,
     a template that the text repeats is returned where it first stands, and counted once.
     """
 
     def compute(texts: Texts) -> dict[str, np.ndarray]:
-        owners, template, words, slot = templates(texts)
+        owners, template, words, slot, name = templates(texts)
         at, hashes = window_hashes(template, owners, WINDOW)
         slots = np.concatenate([[0], np.cumsum(slot)])
         plain = WINDOW - (slots[at + WINDOW] - slots[at]) >= MIN_PLAIN
@@ -96,18 +97,18 @@ def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
             word, bit = _filter_place(hashes)
             may_be = (known[word] >> bit) & np.uint64(1) > 0
             at, hashes = at[may_be], hashes[may_be]
-        out = {name: np.empty(len(texts), object) for name in ("at", "template", "slots")}
+        out = {field: np.empty(len(texts), object) for field in ("at", "template", "names")}
         begins = np.searchsorted(owners, np.arange(len(texts)))
         edges = np.searchsorted(owners[at], np.arange(len(texts) + 1))
         for k in range(len(texts)):
             mine = slice(edges[k], edges[k + 1])
             out["at"][k] = at[mine] - begins[k]
             out["template"][k] = hashes[mine].view(np.int64)
-            out["slots"][k] = [words[p : p + WINDOW][slot[p : p + WINDOW]].view(np.int64) for p in at[mine]]
+            out["names"][k] = [words[p : p + WINDOW][name[p : p + WINDOW]].view(np.int64) for p in at[mine]]
         return out | {"total": total}
 
     numbers = pa.list_(pa.int64())
-    return text_column(text, {"at": numbers, "template": numbers, "slots": pa.list_(numbers), "total": pa.int64()}, compute)
+    return text_column(text, {"at": numbers, "template": numbers, "names": pa.list_(numbers), "total": pa.int64()}, compute)
 
 
 def _filter_place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +127,18 @@ def _known_windows(windows: DataFrame) -> np.ndarray:
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, matched_windows, share`` for each benchmark item found in a document."""
-    listed = F.inline(F.arrays_zip("w.at", "w.template", "w.slots"))
-    items = benchmark.select("item_id", template_windows(F.col("text")).alias("w")).select("item_id", "w.total", listed).toDF("item_id", "total", "item_at", "template", "item_slots")
+    listed = F.inline(F.arrays_zip("w.at", "w.template", "w.names"))
+    items = benchmark.select("item_id", template_windows(F.col("text")).alias("w")).select("item_id", "w.total", listed).toDF("item_id", "total", "item_at", "template", "item_names")
     texts = documents.where("doc_id is not null").select("doc_id", template_windows(F.col("text"), _known_windows(items)).alias("w"))
-    texts = texts.where("size(w.at) > 0").select("doc_id", listed).toDF("doc_id", "doc_at", "template", "doc_slots")
+    texts = texts.where("size(w.at) > 0").select("doc_id", listed).toDF("doc_id", "doc_at", "template", "doc_names")
 
-    slots = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "doc_slots"))))
+    names = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_names", "doc_names"))))
     aligned = (
         texts.join(items, "template")
         .groupBy("doc_id", "item_id", "total", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("places"), slots.alias("slots"))
+        .agg(F.collect_set("item_at").alias("places"), names.alias("names"))
     )
-    consistent = [F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots") for side in ("item_slots", "doc_slots")]
+    consistent = [F.size(F.array_distinct(F.col(f"names.{side}"))) == F.size("names") for side in ("item_names", "doc_names")]
     matched = aligned.where(consistent[0] & consistent[1]).groupBy("doc_id", "item_id", "total").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_windows"))
     share = F.col("matched_windows") / F.col("total")
     return matched.select("doc_id", "item_id", "matched_windows", share.alias("share")).where(F.col("share") >= min_share)

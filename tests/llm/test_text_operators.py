@@ -125,6 +125,14 @@ def test_reparameterised_questions_are_found(spark):
     assert {r.doc_id for r in drop_leaks(documents, benchmark).collect()} >= {2, 3, 4}
 
 
+def test_numbers_of_a_question_may_become_equal_or_different(spark):
+    question = "A grocer puts {} apples and {} pears in a box, then takes {} apples out again and asks how many are left."
+    values = [(4, 4, 4), (9, 5, 2), (5, 3, 3)]
+    documents = spark.createDataFrame([(k, f"Here it is. {question.format(*v)}") for k, v in enumerate(values)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, question.format(3, 5, 3))], "item_id bigint, text string")
+    assert {(r.doc_id, r.share) for r in find_leaks(documents, benchmark).collect()} == {(0, 1.0), (1, 1.0), (2, 1.0)}
+
+
 def test_urls(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/")]
     urls = {
