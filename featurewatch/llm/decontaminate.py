@@ -7,18 +7,24 @@ always meet the same name of the document, and the other way round; else the lik
 chance. Numbers and units may differ freely, as other values can be equal by chance.
 An item counts as leaked where enough of its windows match.
 
-Null and empty texts match nothing, nor do items shorter than a window. Repeated rows are
+Items without a window of enough plain words, such as short questions, sums and lists of
+names, are compared by their exact words instead: in windows of the same size, or as a
+whole where they are shorter.
+
+Null and empty texts match nothing. Repeated rows are
 reported once per id. Rows without an id cannot be reported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurewatch.llm.text_bytes import Texts, accented_capitals, folded, range_hashes, text_column, window_hashes
+from featurewatch.llm.text_bytes import Texts, accented_capitals, folded, range_hashes, scramble, text_column, window_hashes
 
 WINDOW = 8
 # Words of a window that must not be slots.
@@ -76,11 +82,19 @@ def _unit_hashes() -> np.ndarray:
     return range_hashes(data, starts, ends)
 
 
-def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
+def exact_windows(words: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of windows of exact words; the hashes differ from those of templates."""
+    at, hashes = window_hashes(words, owners, size)
+    return at, scramble(hashes + np.uint64(size))
+
+
+def template_windows(text: Column, known: np.ndarray | None = None, sizes: Sequence[int] = ()) -> Column:
     """Per text the position, template hash and names of its windows, and their ``total``.
 
-    With a filter of ``known`` windows, all that may be in it are returned. Without one,
-    a template that the text repeats is returned where it first stands, and counted once.
+    With a filter of ``known`` windows, all that may be in it are returned, also exact ones
+    of the given ``sizes``. Without one, a window that the text repeats is returned where it
+    first stands, and counted once; texts without a usable template have exact windows, of
+    the size ``exact``, which is 0 for all others.
     """
 
     def compute(texts: Texts) -> dict[str, np.ndarray]:
@@ -89,14 +103,26 @@ def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
         slots = np.concatenate([[0], np.cumsum(slot)])
         plain = WINDOW - (slots[at + WINDOW] - slots[at]) >= MIN_PLAIN
         at, hashes = at[plain], hashes[plain]
+        exact = np.minimum(np.bincount(owners, minlength=len(texts)), WINDOW)
+        exact[owners[at]] = 0
+        found = [(at, hashes)]
+        for size in np.unique(exact[exact > 0]).tolist() if known is None else sizes:
+            more, of_words = exact_windows(words, owners, size)
+            wanted = exact[owners[more]] == size if known is None else np.ones(len(more), bool)
+            found.append((more[wanted], of_words[wanted]))
+        templated = len(at)
+        at, hashes = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.argsort(at, kind="stable")
+        at, hashes, named = at[order], hashes[order], order < templated
         if known is None:
             _, first = np.unique(np.stack([owners[at], hashes.view(np.int64)]), axis=1, return_index=True)
-            at, hashes = at[np.sort(first)], hashes[np.sort(first)]
+            first.sort()
+            at, hashes, named = at[first], hashes[first], named[first]
         total = np.bincount(owners[at], minlength=len(texts))
         if known is not None:
             word, bit = _filter_place(hashes)
             may_be = (known[word] >> bit) & np.uint64(1) > 0
-            at, hashes = at[may_be], hashes[may_be]
+            at, hashes, named = at[may_be], hashes[may_be], named[may_be]
         out = {field: np.empty(len(texts), object) for field in ("at", "template", "names")}
         begins = np.searchsorted(owners, np.arange(len(texts)))
         edges = np.searchsorted(owners[at], np.arange(len(texts) + 1))
@@ -104,32 +130,32 @@ def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
             mine = slice(edges[k], edges[k + 1])
             out["at"][k] = at[mine] - begins[k]
             out["template"][k] = hashes[mine].view(np.int64)
-            out["names"][k] = [words[p : p + WINDOW][name[p : p + WINDOW]].view(np.int64) for p in at[mine]]
-        return out | {"total": total}
+            out["names"][k] = [words[p : p + WINDOW][name[p : p + WINDOW] & by_name].view(np.int64) for p, by_name in zip(at[mine], named[mine], strict=True)]
+        return out | {"total": total, "exact": exact}
 
     numbers = pa.list_(pa.int64())
-    return text_column(text, {"at": numbers, "template": numbers, "names": pa.list_(numbers), "total": pa.int64()}, compute)
+    return text_column(text, {"at": numbers, "template": numbers, "names": pa.list_(numbers), "total": pa.int64(), "exact": pa.int64()}, compute)
 
 
 def _filter_place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(6)) & np.uint64(FILTER_WORDS - 1)).astype(np.int64), hashes & np.uint64(63)
 
 
-def _known_windows(windows: DataFrame) -> np.ndarray:
-    """A bit per known template hash; at most ``FILTER_WORDS`` rows reach the driver."""
+def _known_windows(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bit per known window hash, and the sizes of exact windows; at most ``FILTER_WORDS`` rows reach the driver."""
     place = F.shiftrightunsigned("template", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
-    rows = windows.groupBy(place.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(template & 63 as int)))").alias("bits")).collect()
+    rows = windows.groupBy(place.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(template & 63 as int)))").alias("bits"), F.collect_set("exact").alias("sizes")).collect()
     known = np.zeros(FILTER_WORDS, np.int64)
     for row in rows:
         known[row.word] = row.bits
-    return known.view(np.uint64)
+    return known.view(np.uint64), sorted({size for row in rows for size in row.sizes} - {0})
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, matched_windows, share`` for each benchmark item found in a document."""
     listed = F.inline(F.arrays_zip("w.at", "w.template", "w.names"))
-    items = benchmark.select("item_id", template_windows(F.col("text")).alias("w")).select("item_id", "w.total", listed).toDF("item_id", "total", "item_at", "template", "item_names")
-    texts = documents.where("doc_id is not null").select("doc_id", template_windows(F.col("text"), _known_windows(items)).alias("w"))
+    items = benchmark.select("item_id", template_windows(F.col("text")).alias("w")).select("item_id", "w.total", "w.exact", listed).toDF("item_id", "total", "exact", "item_at", "template", "item_names")
+    texts = documents.where("doc_id is not null").select("doc_id", template_windows(F.col("text"), *_known_windows(items)).alias("w"))
     texts = texts.where("size(w.at) > 0").select("doc_id", listed).toDF("doc_id", "doc_at", "template", "doc_names")
 
     names = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_names", "doc_names"))))

@@ -133,6 +133,14 @@ def test_numbers_of_a_question_may_become_equal_or_different(spark):
     assert {(r.doc_id, r.share) for r in find_leaks(documents, benchmark).collect()} == {(0, 1.0), (1, 1.0), (2, 1.0)}
 
 
+def test_items_without_a_usable_window_are_found(spark):
+    items = ["What is the capital of France?", "12 + 7 * 3 - 4 + 18 * 2 - 5 + 9 + 31 =", "So Anna Bert Carl Dora Emil Fritz Gina Hans Ida", "Name seven hills"]
+    texts = [f"Now then. {item} Next one." for item in items[:3]] + ["What is the capital of Spain?", "12 + 7 * 4 - 3 + 19 * 1 - 6 + 8 + 30 =", "Name seven", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (9, ""), (10, None)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.share) for r in find_leaks(documents, benchmark).collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_urls(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/")]
     urls = {
