@@ -12,6 +12,7 @@ from featurewatch.llm.quality_rules import quality_verdicts
 from featurewatch.llm.rule_ensemble import score_quality
 from featurewatch.llm.secret_scan import find_secrets
 from featurewatch.llm.simhash import near_duplicates
+from featurewatch.llm.source_divergence import compare_sources
 from featurewatch.llm.source_mix import mix_sources
 from featurewatch.llm.substring_dedup import remove_repeats
 from featurewatch.sources.tables import table_path
@@ -69,3 +70,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Count limits and classifier verdict for every document."""
     return quality_verdicts(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source is from the others of its language, and by which terms."""
+    return compare_sources(read(spark, folder, "documents"))

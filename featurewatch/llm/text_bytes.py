@@ -86,10 +86,14 @@ def accented_capitals(raw: np.ndarray) -> np.ndarray:
     return np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)) + 1
 
 
-def folded(raw: np.ndarray, digits: bool = True) -> np.ndarray:
-    """Lower-cased letters and, if wanted, digits; all other ASCII becomes spaces. Positions stay the same."""
+def folded(raw: np.ndarray, digits: bool = True, accents: bool = True) -> np.ndarray:
+    """Letters and, if wanted, digits; all other ASCII becomes spaces. Positions stay the same.
+
+    A-Z are lower-cased, and so are accented capitals unless ``accents`` is false.
+    """
     data = (_LETTERS_AND_DIGITS if digits else _LETTERS)[raw]
-    data[accented_capitals(raw)] += 0x20
+    if accents:
+        data[accented_capitals(raw)] += 0x20
     return data
 
 
