@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.llm.text_bytes import Texts, folded, pieces, range_hashes, scramble
@@ -36,18 +36,22 @@ TOP_TERMS = 200
 PREFIX_BYTES = (4, 8)
 # Size of the filter of surviving prefixes, in 64-bit words, whatever the vocabulary.
 FILTER_WORDS = 1 << 18
-BILLION = 1_000_000_000
 
+# Of a language: its sources, and for each of them and for all texts the terms counted plus those kept.
+Sizes = tuple[list[str], np.ndarray, int]
+
+COMPARED = "lang string, source string, part string, item string, value bigint"
 TERM_COUNTS = "lang string, source string, term string, documents bigint, count bigint"
+# Text bytes whose terms a task counts at once.
+COUNTED_BYTES = 1 << 22
 
 
 def prefix_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, scopes: np.ndarray) -> np.ndarray:
     """A key for each term's first ``size`` (up to 8) bytes within its language."""
-    prefix = np.zeros(len(starts), np.uint64)
-    for k in range(size):
-        longer = starts + k < ends
-        prefix[longer] |= data[starts[longer] + k].astype(np.uint64) << np.uint64(8 * k)
-    return scramble(scramble(prefix) + scopes)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[starts]
+    spare = np.uint64(8) * (np.uint64(8) - np.minimum(ends - starts, size).astype(np.uint64))
+    return scramble(scramble((eight << spare) + spare) + scopes)
 
 
 def _place(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,30 +79,36 @@ def _terms(texts: Texts, scopes: np.ndarray, known: Survivors | None) -> tuple[n
     return data, starts, ends, owners
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, where each first stands, and the sums of its values."""
-    distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    return distinct, first, *(np.bincount(place, v, len(distinct)).astype(np.int64) for v in values)
+def _counts(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each distinct key: where it first stands, how many texts hold it, and how often it stands in all."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    begins = np.flatnonzero(new)
+    new[1:] |= owners[1:] != owners[:-1]
+    texts = np.add.reduceat(new, begins, dtype=np.int64) if len(begins) else begins
+    return order[begins], texts, np.diff(begins, append=len(keys))
 
 
-def _once_per_text(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    return np.unique(keys ^ scramble(owners.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges as text."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
 
 
 def _count_prefixes(size: int, known: Survivors | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scopes, done, found = batch.column(0).to_numpy().view(np.uint64), 0, []
-            for texts in pieces(batch.column(1)):
+            scopes, done = batch.column(0).to_numpy().view(np.uint64), 0
+            for texts in pieces(batch.column(1), COUNTED_BYTES):
                 mine = scopes[done : done + len(texts)]
                 data, starts, ends, owners = _terms(texts, mine, known)
                 keys = prefix_keys(data, starts, ends, size, mine[owners])
-                keys, counts = np.unique(keys[_once_per_text(keys, owners)], return_counts=True)
-                found.append((keys, counts))
+                first, documents, _ = _counts(keys, owners)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(documents)], names=["key", "documents"])
                 done += len(texts)
-            if found:
-                keys, _, counts = _summed(*(np.concatenate(c) for c in zip(*found, strict=True)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "documents"])
 
     return run
 
@@ -108,29 +118,16 @@ def _count_terms(known: Survivors | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scopes, done = batch.column(0).to_numpy().view(np.uint64), 0
+            scopes, done = batch.column("scope").to_numpy().view(np.uint64), 0
             langs, sources = (batch.column(name).dictionary_encode() for name in ("lang", "source"))
-            groups = langs.indices.to_numpy().astype(np.int64) * max(len(sources.dictionary), 1) + sources.indices.to_numpy()
-            keys, rows, terms, counts = [], [], [], []
-            for texts in pieces(batch.column("text")):
+            groups = scramble(langs.indices.to_numpy().astype(np.uint64) * np.uint64(len(batch)) + sources.indices.to_numpy().astype(np.uint64))
+            for texts in pieces(batch.column("text"), COUNTED_BYTES):
                 data, starts, ends, owners = _terms(texts, scopes[done : done + len(texts)], known)
-                row = owners + done
-                of_term = range_hashes(data, starts, ends) ^ scramble(groups[row].astype(np.uint64) + np.uint64(1))
-                held = np.zeros(len(starts))
-                held[_once_per_text(of_term, owners)] = 1
-                distinct, first, documents, count = _summed(of_term, held, np.ones(len(starts)))
-                raw = data.tobytes()
-                keys.append(distinct)
-                rows.append(row[first])
-                terms += [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-                counts.append((documents, count))
+                first, documents, count = _counts(range_hashes(data, starts, ends) + groups[owners + done], owners)
+                row = pa.array(owners[first] + done)
+                columns = [batch.column("lang").take(row), batch.column("source").take(row), _strings(data, starts[first], ends[first])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(documents), pa.array(count)], names=names)
                 done += len(texts)
-            if terms:
-                _, first, documents, count = _summed(np.concatenate(keys), *(np.concatenate(c) for c in zip(*counts, strict=True)))
-                row = np.concatenate(rows)[first]
-                text = pa.array(terms, pa.binary()).take(pa.array(first)).cast(pa.string())
-                columns = [batch.column("lang").take(pa.array(row)), batch.column("source").take(pa.array(row)), text, pa.array(documents), pa.array(count)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
@@ -153,7 +150,8 @@ def kept_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     for size in PREFIX_BYTES:
         counts = texts.select("scope", "text").mapInArrow(_count_prefixes(size, known), "key bigint, documents bigint")
         known = _survivors(counts, size, min_documents)
-    counts = texts.mapInArrow(_count_terms(known), TERM_COUNTS)
+    # Placed by term, the counts need no second shuffle to bring a term's sources together.
+    counts = texts.mapInArrow(_count_terms(known), TERM_COUNTS).repartition("lang", "term")
     by_source = counts.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"))
     by_term = by_source.groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"), F.sum("count").alias("total"), F.collect_list(F.struct("source", "count")).alias("sources")
@@ -161,14 +159,8 @@ def kept_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     return by_term.where(F.col("documents") >= min_documents).drop("documents")
 
 
-def _share(count: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share in billionths, exact whatever the counts."""
-    scaled = (count + 1).cast("decimal(20,0)") * F.lit(BILLION).cast("decimal(10,0)")
-    return F.lit(1).cast("bigint") + F.call_function("div", scaled, (total + terms).cast("decimal(20,0)"))
-
-
 def _shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The same for whole arrays: three decimal digits at a time, so that no product overflows."""
+    """Smoothed shares in billionths, three decimal digits at a time, so that no product overflows."""
     whole, rest = np.divmod(counts + 1, sizes)
     for _ in range(3):
         digits, rest = np.divmod(rest * 1000, sizes)
@@ -176,23 +168,33 @@ def _shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return whole + 1
 
 
-def _pair_sums(groups: dict[str, tuple[list[str], np.ndarray]]):
-    """Divergence of every two sources of a language, summed over the terms of each batch."""
+def _compared(groups: dict[str, Sizes], top_terms: int):
+    """Per batch of terms: divergence of every two sources of a language, and the terms that each source overuses most."""
+    names = [part.split()[0] for part in COMPARED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")).to_pylist():
-                found = batch.filter(pc.equal(batch.column("lang"), lang)).column("sources")
-                names, sizes = groups[lang]
-                entries = found.flatten()
-                counts = np.zeros((len(found), len(names)), np.int64)
-                at = pc.index_in(entries.field("source"), value_set=pa.array(names, pa.string())).to_numpy()
-                counts[np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy()), at] = entries.field("count").to_numpy()
+                mine = batch.filter(pc.equal(batch.column("lang"), lang))
+                sources, sizes, lang_size = groups[lang]
+                found = mine.column("sources")
+                entries, terms = found.flatten(), np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy())
+                counts = np.zeros((len(found), len(sources)), np.int64)
+                counts[terms, pc.index_in(entries.field("source"), value_set=pa.array(sources, pa.string())).to_numpy()] = entries.field("count").to_numpy()
                 shares = _shares(counts, sizes)
-                for k, item in enumerate(names):
-                    other = shares[:, k : k + 1]
-                    values = ((shares - other) ** 2 // other).sum(0)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names)), pa.array(names), pa.array([item] * len(names)), pa.array(values)], names=["lang", "source", "item", "value"])
+                in_lang = _shares(mine.column("total").to_numpy(), lang_size)
+                for k, source in enumerate(sources):
+                    p = shares[:, k]
+                    sums = ((p[:, None] - shares) ** 2 // shares).sum(0)
+                    over = np.flatnonzero((counts[:, k] > 0) & (p > in_lang))
+                    values = (p[over] - in_lang[over]) ** 2 // in_lang[over]
+                    if len(over) > top_terms:
+                        # Those that tie with the last one go on too.
+                        best = values >= np.partition(values, -top_terms)[-top_terms]
+                        over, values = over[best], values[best]
+                    for part, items, value in (("pair", pa.array(sources, pa.string()), sums), ("term", mine.column("term").take(pa.array(over)), values)):
+                        same = [pa.array([text] * len(items), pa.string()) for text in (lang, source, part)]
+                        yield pa.RecordBatch.from_arrays([*same, items, pa.array(value, pa.int64())], names=names)
 
     return run
 
@@ -206,27 +208,21 @@ def compare_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, to
     number for each is sent to all tasks.
     """
     terms = stored(kept_terms(documents, min_documents), "kept-terms")
-    named = documents.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")]).distinct()
+    sources = documents.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")]).distinct()
     of_lang = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("total").alias("lang_size"))
     of_source = terms.select("lang", F.inline("sources")).groupBy("lang", "source").agg(F.sum("count").alias("size"))
-    groups = named.join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0, ["size", "terms", "lang_size"])
-    groups = stored(groups, "sources")
-
-    sizes: dict[str, list[tuple[str, int]]] = {}
-    for row in groups.where("terms > 0").orderBy("lang", "source").collect():
-        sizes.setdefault(row.lang, []).append((row.source, row.size + row.terms))
-    by_lang = {lang: ([name for name, _ in found], np.array([size for _, size in found], np.int64)) for lang, found in sizes.items()}
-    sums = terms.select("lang", "sources").mapInArrow(_pair_sums(by_lang), "lang string, source string, item string, value bigint")
-    sums = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    two = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source != item")
-    pairs = two.join(sums, ["lang", "source", "item"], "left").na.fill(0, ["value"])
-
-    found = terms.select("lang", F.col("term").alias("item"), "total", F.inline("sources")).join(groups, ["lang", "source"])
-    p, q = _share(F.col("count"), F.col("size"), F.col("terms")), _share(F.col("total"), F.col("lang_size"), F.col("terms"))
-    found = found.select("lang", "source", "item", p.alias("p"), q.alias("q")).where("p > q")
-    overused = found.select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
+    sources = stored(sources.join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0, ["size", "terms", "lang_size"]), "sources")
+
+    by_lang: dict[str, list] = {}
+    for row in sources.where("terms > 0").orderBy("lang", "source").collect():
+        by_lang.setdefault(row.lang, []).append((row.source, row.size + row.terms, row.lang_size + row.terms))
+    groups = {lang: ([r[0] for r in rows], np.array([r[1] for r in rows], np.int64), rows[0][2]) for lang, rows in by_lang.items()}
+    found = stored(terms.mapInArrow(_compared(groups, top_terms), COMPARED), "compared-terms")
+
+    sums = found.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    two = sources.select("lang", "source").join(sources.select("lang", F.col("source").alias("item")), "lang").where("source != item")
+    pairs = two.join(sums, ["lang", "source", "item"], "left").na.fill(0, ["value"]).withColumn("part", F.lit("pair"))
 
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item"))
-    pairs = pairs.withColumn("part", F.lit("pair")).withColumn("rank", rank)
-    overused = overused.withColumn("part", F.lit("term")).withColumn("rank", rank).where(F.col("rank") <= top_terms)
-    return pairs.unionByName(overused).select("lang", "source", "part", "item", "value", "rank")
+    overused = found.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top_terms)
+    return pairs.withColumn("rank", rank).unionByName(overused).select("lang", "source", "part", "item", "value", "rank")

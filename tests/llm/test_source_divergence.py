@@ -41,10 +41,10 @@ def rows_of(seed, count):
     return [*rows, *rows[:5], (None, None, "en", "silent", 1, "x"), (900, "lonely words", "la", "web", 1, "x"), (901, "more words", "la", "books", 1, "x")]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_report_equals_a_plain_version(spark, seed):
+@pytest.mark.parametrize(("seed", "tasks"), [(1, 5), (2, 1), (4, 1)])
+def test_report_equals_a_plain_version(spark, seed, tasks):
     rows = rows_of(seed, 80)
-    found = compare_sources(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    found = compare_sources(spark.createDataFrame(rows, SCHEMA).repartition(tasks))
     assert sorted(map(tuple, found.collect())) == plain(rows)
 
 
