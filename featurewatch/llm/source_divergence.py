@@ -42,8 +42,6 @@ Sizes = tuple[list[str], np.ndarray, int]
 
 COMPARED = "lang string, source string, part string, item string, value bigint"
 TERM_COUNTS = "lang string, source string, term string, documents bigint, count bigint"
-# Text bytes whose terms a task counts at once.
-COUNTED_BYTES = 1 << 22
 
 
 def prefix_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, scopes: np.ndarray) -> np.ndarray:
@@ -98,11 +96,16 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
 
 
+def _by_group(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows by language and source, so that the texts counted together share most of their terms."""
+    return batch.take(pc.sort_indices(batch, [(name, "ascending") for name in batch.schema.names if name != "text"]))
+
+
 def _count_prefixes(size: int, known: Survivors | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scopes, done = batch.column(0).to_numpy().view(np.uint64), 0
-            for texts in pieces(batch.column(1), COUNTED_BYTES):
+        for batch in map(_by_group, batches):
+            scopes, done = batch.column("scope").to_numpy().view(np.uint64), 0
+            for texts in pieces(batch.column(1)):
                 mine = scopes[done : done + len(texts)]
                 data, starts, ends, owners = _terms(texts, mine, known)
                 keys = prefix_keys(data, starts, ends, size, mine[owners])
@@ -117,11 +120,11 @@ def _count_terms(known: Survivors | None):
     names = [part.split()[0] for part in TERM_COUNTS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_by_group, batches):
             scopes, done = batch.column("scope").to_numpy().view(np.uint64), 0
             langs, sources = (batch.column(name).dictionary_encode() for name in ("lang", "source"))
             groups = scramble(langs.indices.to_numpy().astype(np.uint64) * np.uint64(len(batch)) + sources.indices.to_numpy().astype(np.uint64))
-            for texts in pieces(batch.column("text"), COUNTED_BYTES):
+            for texts in pieces(batch.column("text")):
                 data, starts, ends, owners = _terms(texts, scopes[done : done + len(texts)], known)
                 first, documents, count = _counts(range_hashes(data, starts, ends) + groups[owners + done], owners)
                 row = pa.array(owners[first] + done)
