@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.llm.decontaminate import find_leaks
+from featurewatch.llm.hyper_min_hash import near_duplicate_sets
 from featurewatch.llm.language_id import identify_languages
 from featurewatch.llm.passages import repeated_passages
 from featurewatch.llm.quality_rules import quality_verdicts
@@ -75,3 +76,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the vocabulary of each source is from the others of its language, and by which terms."""
     return compare_sources(read(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose shingle sets are nearly equal, and which document of each stays."""
+    groups = near_duplicate_sets(read(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
