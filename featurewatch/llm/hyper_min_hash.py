@@ -127,6 +127,13 @@ def _packed_sets(text: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _listed_sets(text: pa.Array) -> pa.Array:
+    """Each text's shingle hashes, as a list."""
+    packed = _packed_sets(text)
+    flat = pa.array(np.frombuffer(b"".join(packed.to_pylist()), np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x.as_buffer()) // 8 for x in packed])), pa.int32()), flat)
+
+
 def estimated(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard similarity of sets by their registers, and the number of registers that tell it.
 
@@ -184,15 +191,40 @@ def _parted(keyed: DataFrame) -> DataFrame:
     return keyed.select("key", "node", "component").join(keys.where("least < most").select("key", "held"), "key")
 
 
-def _pairs_between_groups(keyed: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band and are not yet connected."""
+def _own_shingles(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, own``: of each member's shingles, how many no other member has."""
+    texts = documents.join(members.withColumnRenamed("node", "doc_id"), "doc_id")
+    listed = F.arrow_udf(_listed_sets, "array<bigint>").asNondeterministic()("text")
+    holders = texts.select("doc_id", F.explode(listed).alias("shingle")).groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
+    return holders.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _pairs_between_groups(keyed: DataFrame, nodes: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of nodes that share a band, are not yet connected and may be alike enough.
+
+    In a crowd of near copies that differ too much, each mostly has shingles of its own,
+    which no pair can share. Alike sets have few of them together, so at least one of the
+    two has few: only those are compared with all others.
+    """
     parted = stored(_parted(keyed), "parted-bands")
     crowded = parted.where(F.col("held") > CROWDED).groupBy("node", "component").agg(F.sort_array(F.collect_set("key")).alias("keys"))
     twice = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
     refined = _parted(crowded.select("node", "component", F.explode(twice).alias("key")))
-    left = parted.where(F.col("held") <= CROWDED).unionByName(refined)
-    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    return left.withColumnRenamed("node", "a").join(other, "key").where("a > b and component != other").select("a", "b").distinct()
+    own = _own_shingles(crowded.select("node"), documents)
+    # Where an id has several texts, it is not known which of them its own shingles are from.
+    sizes = nodes.groupBy("node").agg(F.max("size").alias("size"), F.count(F.lit(1)).alias("texts"))
+    sized = crowded.select("node").join(sizes, "node").join(own, "node", "left").withColumn("own", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(F.lit(0)))
+    refined = stored(refined.join(sized, "node").select("key", "node", "component", "size", "own"), "crowded-bands")
+
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        other = right.select("key", *[F.col(c).alias(f"{c}_b") for c in right.columns if c != "key"])
+        return left.join(other, "key").where("node != node_b and component != component_b")
+
+    few = met(*[parted.where(F.col("held") <= CROWDED).select("key", "node", "component")] * 2)
+    many = met(refined.where(f"own * {100 + min_percent} <= {100 - min_percent} * size"), refined)
+    common = F.least(F.expr("size - own"), F.expr("size_b - own_b"))
+    many = many.where(100 * common >= min_percent * (F.expr("size + size_b") - common))
+    return few.select("node", "node_b").unionByName(many.select("node", "node_b")).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
 
 
 def near_duplicate_sets(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -207,7 +239,7 @@ def near_duplicate_sets(documents: DataFrame, min_percent: int = MIN_PERCENT) ->
     keyed = stored(keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "key"), "shared-bands")
     links = _confirmed(_central_pairs(keyed), nodes, documents, min_percent)
     grouped = keyed.drop("held").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = links.unionByName(_confirmed(_pairs_between_groups(grouped), nodes, documents, min_percent))
+    links = links.unionByName(_confirmed(_pairs_between_groups(grouped, nodes, documents, min_percent), nodes, documents, min_percent))
 
     named = stored(sketches.where("size > 0").select("doc_id", *one_set).join(firsts, one_set, "left").select("doc_id", "size", "node"), "named-sets")
     # Rows of one id are one document, so its sets are linked as well.
