@@ -8,9 +8,9 @@ may be alike enough are confirmed by comparing both sets.
 
 Equal sets are one node, so exact copies are never paired. Nodes of one band are first
 compared with its most central one only, as most near copies are linked by it. What is
-left are nodes of one band in different groups: these are compared with each other. Where
-a band holds many, they must agree on a second one too. Alike documents agree on many
-bands: a pair right at the limit is missed about once in a hundred thousand.
+left are nodes of one band in different groups: these are compared with each other, where a
+band holds many only if their own shingles leave room for it. Alike documents agree on many
+bands: a pair right at the limit is missed about once in a million.
 
 Words are split at space and ``\t\n\v\f\r``, with A-Z lower-cased. A text of fewer than five
 words has one shingle, all its words. Null texts and texts without a word have none and are
@@ -38,7 +38,7 @@ BUCKETS = 128
 MANTISSA = 10
 # Registers per band.
 BAND = 5
-# Where more nodes than this share a band, they must share a second one to be compared.
+# Where more nodes than this share a band, those that cannot be alike are told by their own shingles.
 CROWDED = 64
 # Standard errors by which an estimate may fall short of the limit.
 MARGIN = 5
@@ -168,7 +168,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, min_per
     sides = [nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("registers").alias(f"registers_{x}")) for x in "ab"]
     sized = pairs.join(sides[0], "a").join(sides[1], "b").where(f"100 * least(size_a, size_b) >= {min_percent} * greatest(size_a, size_b)")
     likely = stored(sized.where(_may_be_alike(min_percent)("registers_a", "registers_b", "size_a", "size_b")).select("a", "b").distinct(), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Stored, the few ids have a known size, and Spark need not shuffle all texts to find theirs.
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     sets = stored(documents.join(wanted, "doc_id").select("doc_id", F.arrow_udf(_packed_sets, "binary").asNondeterministic()("text").alias("set")), "shingle-sets")
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.arrow_udf(_shared, "bigint").asNondeterministic()("set_a", "set_b")
@@ -207,24 +208,25 @@ def _pairs_between_groups(keyed: DataFrame, nodes: DataFrame, documents: DataFra
     two has few: only those are compared with all others.
     """
     parted = stored(_parted(keyed), "parted-bands")
-    crowded = parted.where(F.col("held") > CROWDED).groupBy("node", "component").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    twice = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    refined = _parted(crowded.select("node", "component", F.explode(twice).alias("key")))
-    own = _own_shingles(crowded.select("node"), documents)
+    crowded = stored(parted.where(F.col("held") > CROWDED).groupBy("node").agg(F.collect_set("key").alias("keys")), "crowded-sets")
     # Where an id has several texts, it is not known which of them its own shingles are from.
     sizes = nodes.groupBy("node").agg(F.max("size").alias("size"), F.count(F.lit(1)).alias("texts"))
-    sized = crowded.select("node").join(sizes, "node").join(own, "node", "left").withColumn("own", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(F.lit(0)))
-    refined = stored(refined.join(sized, "node").select("key", "node", "component", "size", "own"), "crowded-bands")
+    sized = crowded.join(sizes, "node").join(_own_shingles(crowded.select("node"), documents), "node", "left")
+    sized = sized.withColumn("own", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(F.lit(0))).drop("texts")
+    many = stored(parted.where(F.col("held") > CROWDED).select("key", "node", "component").join(sized, "node"), "crowded-bands")
 
     def met(left: DataFrame, right: DataFrame) -> DataFrame:
         other = right.select("key", *[F.col(c).alias(f"{c}_b") for c in right.columns if c != "key"])
-        return left.join(other, "key").where("node != node_b and component != component_b")
+        return left.join(other, "key").where("component != component_b")
 
-    few = met(*[parted.where(F.col("held") <= CROWDED).select("key", "node", "component")] * 2)
-    many = met(refined.where(f"own * {100 + min_percent} <= {100 - min_percent} * size"), refined)
+    few = met(*[parted.where(F.col("held") <= CROWDED).select("key", "node", "component")] * 2).where("node > node_b")
+    clean = F.expr(f"own * {100 + min_percent} <= {100 - min_percent} * size")
     common = F.least(F.expr("size - own"), F.expr("size_b - own_b"))
-    many = many.where(100 * common >= min_percent * (F.expr("size + size_b") - common))
-    return few.select("node", "node_b").unionByName(many.select("node", "node_b")).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
+    alike = 100 * common >= min_percent * (F.expr("size + size_b") - common)
+    # A pair that shares several bands is met in the first of them only.
+    met_often = met(many.where(clean), many).where(alike).where("key = array_min(array_intersect(keys, keys_b))")
+    pairs = few.select("node", "node_b").unionByName(met_often.select("node", "node_b"))
+    return pairs.select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
 
 
 def near_duplicate_sets(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
