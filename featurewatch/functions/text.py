@@ -33,11 +33,11 @@ def category(name: str) -> Column:
 
 
 def share(count: Column, total: Column, digits: int) -> Column:
-    """Percentage share ``count / total * 100`` rounded half up; null when total is 0.
+    """Percentage share ``100 * count / total`` rounded half up; null when total is 0.
 
-    Dividing first keeps the rounding identical to the historical reports.
+    Multiplying first leaves one inexact step, so that shares halfway between two results round up.
     """
-    return F.round(F.try_divide(count, total) * F.lit(100.0), digits)
+    return F.round(F.try_divide(F.lit(100) * count, total), digits)
 
 
 def drift_flag(pct_diff: Column, threshold: float) -> Column:

@@ -25,7 +25,7 @@ from featurewatch.functions.text import qcol
 # Sketch precision used when the sketch only rules columns out (128 registers).
 PROOF_RSD = 0.1
 # Estimates up to this are replaced by exact counts.
-RECOUNTED = 10
+RECOUNTED = 40
 
 
 def sketch_registers(rsd: float) -> int:
@@ -77,9 +77,14 @@ def pair_cardinality(
     exact: bool = True,
     rsd: float = 0.05,
 ) -> DataFrame:
-    """``(variable, distinct_latest, distinct_previous, distinct_max)`` for one pair."""
+    """``(variable, distinct_latest, distinct_previous, distinct_max)`` for one pair.
+
+    Small estimates are replaced by exact counts, since two values can share a sketch register.
+    """
     data = rows.where(qcol(version_col).isin(latest_version, previous_version))
     counts = distinct_counts(data, columns, version_col, exact, rsd)
+    if not exact:
+        counts = _recounted(data, collect_counts(counts, version_col), version_col)
     v = qcol(version_col)
     side = counts.groupBy("variable").agg(
         F.coalesce(F.max(F.when(v == latest_version, F.col("distinct"))), F.lit(0)).alias("distinct_latest"),
@@ -88,6 +93,15 @@ def pair_cardinality(
     return side.withColumn("distinct_max", F.greatest("distinct_latest", "distinct_previous"))
 
 
+def _recounted(rows: DataFrame, estimates: dict[tuple[int, str], int], version_col: str) -> DataFrame:
+    """The estimates as ``(version, variable, distinct)``, with exact counts of the small ones."""
+    small = [key for key, estimate in estimates.items() if estimate <= RECOUNTED]
+    if small:
+        of_side = [F.count_distinct(F.when(qcol(version_col) == version, qcol(name))) for version, name in small]
+        estimates = estimates | dict(zip(small, rows.agg(*[c.alias(f"_c{k}") for k, c in enumerate(of_side)]).first(), strict=True))
+    return rows.sparkSession.createDataFrame([(*key, count) for key, count in estimates.items()], f"`{version_col}` bigint, variable string, distinct bigint")
+
+
 def unresolved_columns(
     rows: DataFrame, versions: Sequence[int], columns: Sequence[str], max_cardinality: int,
     version_col: str = "version", rsd: float = 0.05,

@@ -175,7 +175,7 @@ def transition_stability(counts: DataFrame) -> DataFrame:
     )
     movers = F.col("stayed") + F.col("moved")
     return wide.withColumn(
-        "stay_pct", F.when(movers > 0, F.round(F.col("stayed") / movers * F.lit(100.0), 2))
+        "stay_pct", F.when(movers > 0, F.round(F.lit(100) * F.col("stayed") / movers, 2))
     )
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurewatch.functions.text import as_text, qcol, transition_type
+from featurewatch.functions.text import as_text, qcol, share, transition_type
 from featurewatch.sources.versions import SnapshotPair
 
 TRANSITION_COLUMNS = [
@@ -218,9 +218,6 @@ def transition_matrix(counts: DataFrame, specs: Sequence[TransitionSpec], run_ti
     out_total = F.sum("count").over(Window.partitionBy("pair", "variable", "previous_value"))
     in_total = F.sum("count").over(Window.partitionBy("pair", "variable", "latest_value"))
 
-    def pct(total: Column) -> Column:
-        return F.round(F.when(total > 0, F.col("count") / total * F.lit(100.0)).otherwise(F.lit(0.0)), 2)
-
     shaped = stamp_pairs(clustered, specs).select(
         "pair",
         "variable",
@@ -232,9 +229,9 @@ def transition_matrix(counts: DataFrame, specs: Sequence[TransitionSpec], run_ti
         "latest_week",
         "previous_week",
         F.lit(run_time).cast("timestamp").alias("created_at"),
-        pct(out_total).alias("pct_of_previous"),
+        share(F.col("count"), out_total, 2).alias("pct_of_previous"),
         transition_type(F.col("previous_value"), F.col("latest_value")).alias("transition_type"),
-        pct(in_total).alias("pct_of_latest"),
+        share(F.col("count"), in_total, 2).alias("pct_of_latest"),
     )
     return shaped
 

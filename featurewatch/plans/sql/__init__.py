@@ -17,6 +17,7 @@ SAME_AS = {
     "transitions_overwrite": "transition_matrix",
     "streaming_drift_by_version": "drift_all_monday_pairs",
     "streaming_history_upsert": "drift_history_backfill",
+    "streaming_transition_matrix": "transition_history_backfill",
     "weekly_run_rerun": "weekly_monitor_run",
     "weekly_transition_job": "transition_matrix",
 }

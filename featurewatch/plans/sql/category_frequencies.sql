@@ -29,5 +29,5 @@ WITH days AS (
     WHERE variable IN (SELECT name FROM mon) GROUP BY ALL
 )
 SELECT variable, category, CAST(freq AS BIGINT) AS freq,
-       CAST(round(CAST(CAST(freq / t * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct
+       CAST(round(CAST(CAST(100 * freq / t AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct
 FROM h, tot

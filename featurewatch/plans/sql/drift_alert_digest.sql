@@ -41,8 +41,8 @@ WITH days AS (
     FROM hl FULL OUTER JOIN hp ON hl.variable = hp.variable AND hl.category = hp.category
 ), shares AS (
     SELECT j.*,
-           CAST(round(CAST(CAST(freq_latest / tl * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_latest,
-           CAST(round(CAST(CAST(freq_previous / tp * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_previous
+           CAST(round(CAST(CAST(100 * freq_latest / tl AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_latest,
+           CAST(round(CAST(CAST(100 * freq_previous / tp AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_previous
     FROM j, tot
 ), diffs AS (
     SELECT shares.*,

@@ -40,8 +40,8 @@ WITH days AS (
     FROM hl FULL OUTER JOIN hp ON hl.lv = hp.lv AND hl.variable = hp.variable AND hl.category = hp.category
 ), shares AS (
     SELECT j.*, p.pv, p.lw, p.pw,
-           CAST(round(CAST(CAST(freq_latest / tl.t * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_latest,
-           CAST(round(CAST(CAST(freq_previous / tp.t * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_previous
+           CAST(round(CAST(CAST(100 * freq_latest / tl.t AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_latest,
+           CAST(round(CAST(CAST(100 * freq_previous / tp.t AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pct_previous
     FROM j JOIN pairs p ON p.lv = j.lv JOIN tot tl ON tl.version = p.lv JOIN tot tp ON tp.version = p.pv
 ), diffs AS (
     SELECT shares.*,

@@ -34,8 +34,8 @@ WITH days AS (
     FROM long WHERE variable IN (SELECT name FROM mon) GROUP BY variable
 ), s AS (
     SELECT variable, nl, np,
-           CAST(round(CAST(CAST(nl / tl * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pl,
-           CAST(round(CAST(CAST(np / tp * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pp
+           CAST(round(CAST(CAST(100 * nl / tl AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pl,
+           CAST(round(CAST(CAST(100 * np / tp AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pp
     FROM n, tot
 )
 SELECT variable, CAST(nl AS BIGINT) AS nulls_latest, CAST(np AS BIGINT) AS nulls_previous,

@@ -36,8 +36,8 @@ WITH days AS (
     FROM long WHERE variable IN (SELECT name FROM mon) GROUP BY ALL
 ), s AS (
     SELECT c.*,
-           CASE WHEN tl > 0 THEN CAST(round(CAST(CAST(fl / tl * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS pl,
-           CASE WHEN tp > 0 THEN CAST(round(CAST(CAST(fp / tp * 100 AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS pp
+           CASE WHEN tl > 0 THEN CAST(round(CAST(CAST(100 * fl / tl AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS pl,
+           CASE WHEN tp > 0 THEN CAST(round(CAST(CAST(100 * fp / tp AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS pp
     FROM c JOIN tot USING (_slice)
 ), d AS (
     SELECT s.*, CAST(round(CAST(CAST(pl - pp AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS pd FROM s

@@ -62,3 +62,11 @@ def test_large_bounds_and_colliding_values(spark):
         for bound in (20, 200, 2000):
             (chosen,) = cardinality.categorical_by_version(table.snapshots, [(2, 1, ["pair", "thirty"])], 2, bound, exact=exact)
             assert chosen["pair"] == 2 and ("thirty" in chosen) == (bound > 20)
+
+
+def test_small_estimates_are_recounted(spark):
+    # The first two values share a register of the default sketch.
+    rows = [(i, "v177" if i % 2 else "v19", i) for i in range(500)]
+    table = feature_table(spark, "customer_id bigint, pair string, big bigint", {1: rows, 2: rows[:1]}, mondays(1, 2))
+    found = {r.variable: tuple(r)[1:] for r in cardinality.pair_cardinality(table.snapshots, 2, 1, ["pair", "big"], exact=False, rsd=0.04).collect()}
+    assert found["pair"] == (1, 2, 2) and found["big"][0] == 1 and abs(found["big"][1] - 500) < 75

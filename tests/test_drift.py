@@ -129,3 +129,11 @@ def test_requested_columns_need_not_match_the_naming_rules(spark, data_dir):
     table = load_tables(spark, f"{data_dir}/sf0.001").feature_table()
     rows = monitor.drift_report(table, table.pair(1, 2), variables=["hh_segment", "ind_propensity_scr", "absent"])
     assert {r.variable for r in rows.select("variable").distinct().collect()} == {"hh_segment", "ind_propensity_scr"}
+
+
+def test_shares_halfway_between_two_results_round_up(spark):
+    from featurewatch.functions.text import share
+
+    rows = spark.createDataFrame([(23, 160, 2), (1, 1280, 4), (3, 1280, 4), (5, 0, 2)], "n bigint, total bigint, digits int")
+    found = [rows.where(F.col("digits") == digits).select(share(F.col("n"), F.col("total"), digits)).collect() for digits in (2, 4)]
+    assert [[r[0] for r in part] for part in found] == [[14.38, None], [0.0781, 0.2344]]
