@@ -49,8 +49,11 @@ def _likely_items(rows: DataFrame, spec: DriftSpec, threshold: float, min_suppor
     return {(r.variable, r.category): (r[latest], r[previous]) for r in kept.collect()}
 
 
-def _count_within(items: Sequence[Item], columns: Sequence[str], groups: np.ndarray, latest: int):
-    """Count each item within each subgroup; a subgroup is a row of item numbers, filled up with ``len(items)``."""
+def count_within(items: Sequence[Item], columns: Sequence[str], groups: np.ndarray, latest: int):
+    """Count each item within each subgroup, for rows of a version and one text per column.
+
+    A subgroup is a row of item numbers, filled up with ``len(items)``.
+    """
     values = {name: [(k, text) for k, (variable, text) in enumerate(items) if variable == name] for name in columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +109,7 @@ def subgroup_drift(
             break
         found = list(level)
         groups = np.array([[*group, *[len(items)] * (max_conditions - size)] for group in found], np.int64).reshape(len(found), max_conditions)
-        counted = data.mapInArrow(_count_within(items, columns, groups, sides[0]), COUNTS).groupBy("subgroup", "item")
+        counted = data.mapInArrow(count_within(items, columns, groups, sides[0]), COUNTS).groupBy("subgroup", "item")
         counted = stored(counted.agg(F.sum("latest").alias("latest"), F.sum("previous").alias("previous")), "subgroup-counts")
         named = [(k, sorted("=".join(items[i]) for i in group), [items[i][0] for i in group], *level[group]) for k, group in enumerate(found)]
         described = spark.createDataFrame(named, "subgroup int, conditions array<string>, used array<string>, rows_latest bigint, rows_previous bigint")

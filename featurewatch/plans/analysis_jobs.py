@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurewatch.functions.naming import shared_names
+from featurewatch.operators.reissued import match_reissued, with_first_ids
 from featurewatch.operators.subgroups import subgroup_drift
 from featurewatch.plans import monitor
 from featurewatch.plans.jobs import feature_table
+from featurewatch.sinks.tables import overwrite_table
+from featurewatch.sources.versions import FeatureTable
+from featurewatch.workspace import new_folder, stored
 
 
 def subgroup_drift_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +19,18 @@ def subgroup_drift_search(spark: SparkSession, folder: str) -> DataFrame:
     table = feature_table(spark, folder)
     spec = monitor.drift_specs(table, [table.pair(1, 2)])[0]
     return subgroup_drift(table.snapshots, spec, table.settings.threshold, version_col=table.settings.version_column)
+
+
+def reissued_customers(table: FeatureTable, transitions: str | None = None) -> DataFrame:
+    """Customers of the default Monday pair who came back under a new id, with the chance that each match is right.
+
+    The pair's transitions are stored under the path ``transitions``, with matched customers joined.
+    """
+    settings, pair = table.settings, table.pair(1, 2)
+    names = shared_names(table.schema_columns(pair.latest_version), table.schema_columns(pair.previous_version), settings)
+    columns = [c for c in names if c not in settings.exclude_names]
+    matched = stored(match_reissued(table.snapshots, pair, settings.key, columns, settings.version_column), "reissued-customers")
+    joined = FeatureTable(with_first_ids(table.snapshots, matched, pair, settings.key, settings.version_column), table.commits, settings)
+    path = transitions or new_folder(table.spark, "transitions-of-reissued")
+    overwrite_table(monitor.transition_report(joined, pair), path, cluster_by=["variable"])
+    return matched
