@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurewatch.functions.naming import shared_names
+from featurewatch.functions.naming import raw_value_names, shared_names
+from featurewatch.operators.change_points import share_levels
+from featurewatch.operators.dependence import dependence
+from featurewatch.operators.history import repair_history
 from featurewatch.operators.reissued import match_reissued, with_first_ids
+from featurewatch.operators.scores import decompose_shift, transport_distance
 from featurewatch.operators.subgroups import subgroup_drift
+from featurewatch.operators.transitions import TransitionSpec
+from featurewatch.operators.week_sketches import add_week, distinct_in_ranges
 from featurewatch.plans import monitor
 from featurewatch.plans.jobs import feature_table
 from featurewatch.sinks.tables import overwrite_table
+from featurewatch.sources.tables import load_tables
 from featurewatch.sources.versions import FeatureTable
 from featurewatch.workspace import new_folder, stored
 
@@ -34,3 +41,43 @@ def reissued_customers(table: FeatureTable, transitions: str | None = None) -> D
     path = transitions or new_folder(table.spark, "transitions-of-reissued")
     overwrite_table(monitor.transition_report(joined, pair), path, cluster_by=["variable"])
     return matched
+
+
+def distinct_by_week_range(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Distinct values of every column over every range of Monday versions, from one stored summary per week and column."""
+    table = feature_table(spark, folder)
+    path = summaries or new_folder(spark, "week-summaries")
+    days = table.calendar().collect()
+    retained = table.retained_versions([int(d["version"]) for d in days])
+    for day in days:
+        if day["version"] in retained:
+            add_week(table.rows([int(day["version"])]), table.schema_columns(int(day["version"])), day["date"], path)
+    return distinct_in_ranges(spark, path)
+
+
+def dependence_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categorical columns began or ceased to depend on each other between the default Monday versions."""
+    table = feature_table(spark, folder)
+    spec = monitor.require_transition_columns(monitor.transition_specs(table, [table.pair(1, 2)]))[0]
+    return dependence(table.snapshots, spec.pair, spec.variables, table.settings.version_column)
+
+
+def share_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting levels of every category's share in the stored drift history."""
+    return share_levels(repair_history(load_tables(spark, folder).history))
+
+
+def score_transport_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each raw value and score moved as a whole, for every consecutive Monday pair."""
+    table = feature_table(spark, folder)
+    pairs = table.consecutive_pairs()
+    named = [(p, raw_value_names(table.schema_columns(p.latest_version), table.schema_columns(p.previous_version), table.settings)) for p in pairs]
+    return transport_distance(table.snapshots, [TransitionSpec(p, tuple(names)) for p, names in named], table.settings.version_column)
+
+
+def score_shift_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each score's change comes from a changed mix of customers, and how much from changed scores."""
+    table = feature_table(spark, folder)
+    pair = table.pair(1, 2)
+    scores = raw_value_names(table.schema_columns(pair.latest_version), table.schema_columns(pair.previous_version), table.settings)
+    return decompose_shift(table.snapshots, pair, scores, monitor.drift_variables(table, pair), table.settings.version_column)
