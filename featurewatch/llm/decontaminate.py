@@ -1,7 +1,7 @@
 """Find documents that hold benchmark items, even with other numbers, names and units.
 
-Words become a template: numbers, names inside sentences and units after numbers are
-replaced by typed slots. Windows of the template are hash-joined with those of the
+Words become a template: numbers, names and units after numbers are replaced by typed slots.
+A capitalised word counts as a name, at the start of a sentence too unless it often stands there. Windows of the template are hash-joined with those of the
 benchmark. Along one alignment of an item with a document, each name of the item must
 always meet the same name of the document, and the other way round; else the likeness is
 chance. Numbers and units may differ freely, as other values can be equal by chance.
@@ -18,6 +18,7 @@ reported once per id. Rows without an id cannot be reported.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,14 @@ UNITS = (
     "metres kilometer kilometers kilometre kilometres mph kmh"
 )
 
+# Words that often begin a sentence and are not names.
+OPENERS = (
+    "a after all although an and another any as at because before both but by calculate choose consider each every explain find "
+    "first for from given he her his how however i if in into is it its let many most my no not now of on once one only or our "
+    "she so some suppose that the their then there these they this those to two we what when where which while who whose why "
+    "will with you your"
+)
+
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -61,23 +70,24 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
     number = digit[starts] & digit[ends - 1]
     after_number = np.concatenate([[False], number[:-1] & (owners[1:] == owners[:-1])])
-    unit = after_number & np.isin(words, _unit_hashes())
+    unit = after_number & np.isin(words, _listed_hashes(UNITS))
     # The last byte of each capital letter, accented ones included.
     capitals = (raw >= 0x41) & (raw <= 0x5A)
     capitals[accented_capitals(raw)] = True
     capital = capitals[starts] | capitals[np.minimum(starts + 1, ends - 1)] & (raw[starts] == 0xC3)
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
     first = np.concatenate([[True], (owners[1:] != owners[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])])
-    # Words in capitals throughout are shouted or acronyms, not names.
-    name = capital & ~capitals[ends - 1] & ~first & ~number
+    # Words in capitals throughout are shouted or acronyms, not names. Any word that begins a sentence may be one.
+    name = capital & ~capitals[ends - 1] & ~number & ~(first & np.isin(words, _listed_hashes(OPENERS)))
     template = words.copy()
     for kind, of_kind in zip(_TYPES, (number, unit, name), strict=True):
         template[of_kind] = kind
     return owners, template, words, number | unit | name, name
 
 
-def _unit_hashes() -> np.ndarray:
-    data = np.frombuffer(UNITS.encode(), np.uint8)
+@cache
+def _listed_hashes(listed: str) -> np.ndarray:
+    data = np.frombuffer(listed.encode(), np.uint8)
     starts, ends, _ = Texts(data, np.array([0, len(data)])).words()
     return range_hashes(data, starts, ends)
 

@@ -5,13 +5,15 @@ Beyond them, a long string near a sensitive word is a secret if zstandard, prime
 common identifiers, can hardly shorten it given the text around it.
 
 Spans count code points, ends excluded. Null and empty texts have no spans; repeated
-rows get equal results.
+rows get equal results. The work grows with a text's length, however often it names secrets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ KINDS = ("assign", "access", "hex", "novel")
 # Words that make a nearby string suspicious, and how far before it they may stand.
 SENSITIVE = r"password|passwd|secret|token|api_?key|credential|authorization|bearer|private|signature|session"
 REACH = 48
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+MIN_CANDIDATE = 16
+RUN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}"
+CANDIDATE = rf"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){RUN}"
 # Characters on each side that a candidate is compressed with, and the share of it that must remain.
 AROUND = 512
 INCOMPRESSIBLE = 0.75
@@ -61,7 +65,7 @@ class Scanner:
         self.assign = re.compile(ASSIGN, re.IGNORECASE | re.ASCII)
         self.access, self.hex = re.compile(ACCESS), re.compile(HEX)
         self.sensitive = re.compile(SENSITIVE, re.IGNORECASE | re.ASCII)
-        self.candidate = re.compile(CANDIDATE)
+        self.run, self.candidate = re.compile(RUN), re.compile(CANDIDATE)
         known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
 
@@ -86,13 +90,16 @@ class Scanner:
 
     def novel(self, text: str, base: list[Span]) -> list[Span]:
         """Incompressible strings near sensitive words that no base span touches."""
-        found = {}
+        found: dict[int, int] = {}
         for word in self.sensitive.finditer(text):
-            for m in self.candidate.finditer(text, word.end()):
-                if m.start() > word.end() + REACH:
-                    break
-                found[m.start()] = m.end()
-        free = [(a, b) for a, b in found.items() if not any(a < end and start < b for start, _, end in base)]
+            # A string that begins within reach shows its first characters there.
+            for run in self.run.finditer(text, word.end(), word.end() + REACH + MIN_CANDIDATE):
+                if run.start() not in found:
+                    whole = self.candidate.match(text, run.start())
+                    found[run.start()] = whole.end() if whole else run.start()
+        starts = [start for start, _, _ in base]
+        reached = list(accumulate((end for _, _, end in base), max, initial=0))
+        free = [(a, b) for a, b in found.items() if a < b and reached[bisect_left(starts, b)] <= a]
         return [(a, 3, b) for a, b in sorted(free) if self.novelty(text, a, b) >= INCOMPRESSIBLE]
 
 
