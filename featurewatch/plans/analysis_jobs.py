@@ -8,6 +8,7 @@ from featurewatch.functions.naming import raw_value_names, shared_names
 from featurewatch.operators.change_points import share_levels
 from featurewatch.operators.dependence import dependence
 from featurewatch.operators.history import repair_history
+from featurewatch.operators.intervals import drift_intervals
 from featurewatch.operators.reissued import match_reissued, with_first_ids
 from featurewatch.operators.scores import decompose_shift, transport_distance
 from featurewatch.operators.subgroups import subgroup_drift
@@ -28,6 +29,13 @@ def subgroup_drift_search(spark: SparkSession, folder: str) -> DataFrame:
     return subgroup_drift(table.snapshots, spec, table.settings.threshold, version_col=table.settings.version_column)
 
 
+def drift_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each share change of the default Monday versions is, and whether it clears the threshold."""
+    table = feature_table(spark, folder)
+    spec, settings = monitor.drift_specs(table, [table.pair(1, 2)])[0], table.settings
+    return drift_intervals(table.snapshots, spec, settings.threshold, settings.key, settings.version_column)
+
+
 def reissued_customers(table: FeatureTable, transitions: str | None = None) -> DataFrame:
     """Customers of the default Monday pair who came back under a new id, with the chance that each match is right.
 
