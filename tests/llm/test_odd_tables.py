@@ -3,12 +3,15 @@
 import pytest
 
 from featurewatch.llm.decontaminate import drop_leaks, find_leaks
+from featurewatch.llm.hyper_min_hash import near_duplicate_sets
 from featurewatch.llm.language_id import identify_languages
 from featurewatch.llm.passages import repeated_passages
+from featurewatch.llm.periodic_runs import collapse_repetition, run_digests
 from featurewatch.llm.quality_rules import keep_good, quality_verdicts
 from featurewatch.llm.rule_ensemble import score_quality
 from featurewatch.llm.secret_scan import find_secrets, redact_secrets
 from featurewatch.llm.simhash import keep_one_of_each, near_duplicates
+from featurewatch.llm.source_divergence import compare_sources
 from featurewatch.llm.source_mix import mix_sources
 from featurewatch.llm.substring_dedup import remove_repeats
 from featurewatch.llm.url_filter import judge_urls
@@ -47,6 +50,8 @@ PER_DOCUMENT = {
     "languages": lambda d, labels, b: identify_languages(d),
     "mix": lambda d, labels, b: mix_sources(d),
     "quality rules": lambda d, labels, b: quality_verdicts(d, labels),
+    "periodic runs": lambda d, labels, b: run_digests(collapse_repetition(d)),
+    "near duplicate sets": lambda d, labels, b: near_duplicate_sets(d),
     "redaction": lambda d, labels, b: redact_secrets(d),
 }
 SOME_ROWS = {
@@ -83,3 +88,10 @@ def test_every_page_has_one_verdict(pages):
     found = judge_urls(pages, pages.select("url", "host"), []).collect()
     assert len(found) == pages.count() and {r.verdict for r in found} <= {"allow", "block"}
     assert judge_urls(pages.limit(0), pages.limit(0), []).count() == 0
+
+
+def test_sources_of_odd_texts_are_compared(tables):
+    found = compare_sources(tables[0]).collect()
+    # Each language has one source here, so no two are compared, and none overuses a term against its language.
+    assert found == []
+    assert compare_sources(tables[0].limit(0)).count() == 0
