@@ -25,8 +25,6 @@ from featurewatch.workspace import stored
 BITS = 64
 SEGMENTS = 8
 SEED = 42
-# Candidate buckets with more fingerprints than this are linked through shared neighbours.
-PAIRED_BUCKET = 64
 
 
 def _fingerprint(text: bytes, size: int) -> int:
@@ -57,13 +55,19 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits.
+    """Links ``(a, b)`` between all distinct ``fingerprint`` values within ``max_bits`` bits.
 
     The bits form a ring of equal segments. If two values differ in at most
     ``max_bits`` bits, then from some segment on, every chain of consecutive segments
-    differs in at most its proportional part. Chains whose part is below one bit must
-    be equal, which gives the join key; longer chains are checked one by one before
-    the last, the full Hamming distance.
+    differs in at most its proportional part. Two chains give the join key:
+
+    * the longest whose part is below one bit must be equal;
+    * all segments but the last differ in at most ``max_bits - 1`` bits, so that many of
+      those after the equal ones may differ and the others are equal too.
+
+    The chains between are checked one by one before the last, the full Hamming
+    distance. With two bits, candidates agree in 48 of 64 bits, so a bucket holds
+    near neighbours only, however many values there are.
     """
     if not 0 <= max_bits < SEGMENTS:
         raise ValueError(f"max_bits must be from 0 to {SEGMENTS - 1}")
@@ -77,37 +81,27 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
         .withColumn("ring", F.expr(turn))
         .withColumn("key", F.shiftrightunsigned("ring", BITS - width * equal))
     )
-    buckets = probes.groupBy("start", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    probes = stored(probes.join(buckets, ["start", "key"]), "probes")
-
-    small = probes.where(F.col("size") <= PAIRED_BUCKET)
-    other = small.select("start", "key", F.col("fingerprint").alias("b"), F.col("ring").alias("other"))
-    pairs = small.withColumnRenamed("fingerprint", "a").join(other, ["start", "key"]).where("a < b")
+    probes = stored(_shared(probes, ["start", "key"]).drop("key"), "probes")
+
+    between = range(equal, SEGMENTS - 1)
+    open_segments = combinations(between, min(max_bits - 1, len(between)))
+    masks = [sum(((1 << width) - 1) << (BITS - width * (k + 1)) for k in range(SEGMENTS - 1) if k not in free) for free in open_segments]
+    signed = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks])
+    probes = probes.select("fingerprint", "start", "ring", F.posexplode(signed).alias("split", "mask"))
+    probes = probes.withColumn("key", F.col("ring").bitwiseAND(F.col("mask"))).drop("mask")
+    probes = stored(_shared(probes, ["start", "split", "key"]), "probes")
+
+    other = probes.select("start", "split", "key", F.col("fingerprint").alias("b"), F.col("ring").alias("other"))
+    pairs = probes.withColumnRenamed("fingerprint", "a").join(other, ["start", "split", "key"]).where("a < b")
     for chain in range(equal + 1, SEGMENTS + 1):
         differs = F.bit_count(F.shiftrightunsigned(F.col("ring").bitwiseXOR(F.col("other")), BITS - width * chain))
         pairs = pairs.where(differs <= chain * max_bits // SEGMENTS)
-
-    crowded = probes.where(F.col("size") > PAIRED_BUCKET).select("fingerprint").distinct()
-    return pairs.select("a", "b").unionByName(_links_through_neighbours(crowded, max_bits))
+    return pairs.select("a", "b")
 
 
-def _links_through_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The same links without comparing pairs, for values that crowd together.
-
-    Two values are within ``max_bits`` bits exactly if some third value is within half
-    of that from one and within the rest from the other. Each value is sent to all its
-    neighbours, and those that meet are linked to the smallest near one. A meeting
-    has at most as many members as a value has neighbours.
-    """
-    near, far = max_bits // 2, max_bits - max_bits // 2
-    flips = [(sum(1 << k for k in bits), n <= near) for n in range(far + 1) for bits in combinations(range(BITS), n)]
-    masks = F.array(*[F.struct(F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long").alias("mask"), F.lit(close).alias("close")) for m, close in flips])
-    met = (
-        prints.select("fingerprint", F.inline(masks))
-        .groupBy(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("centre"))
-        .agg(F.collect_list("fingerprint").alias("all"), F.min(F.when(F.col("close"), F.col("fingerprint"))).alias("b"))
-    )
-    return met.where("size(all) > 1 and b is not null").select(F.explode("all").alias("a"), "b").where("a != b")
+def _shared(probes: DataFrame, key: list[str]) -> DataFrame:
+    """The probes that meet another one under ``key``."""
+    return probes.join(probes.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"), key)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
