@@ -2,138 +2,156 @@
 
 Each language has a byte context tree of up to three bytes with escape probabilities.
 Once learned its counts stay frozen, so the exact code length of a text under each tree
-is a sum of table lookups, and the language that codes the text shortest wins.
+is a sum of table lookups, and the language that codes the text shortest wins. All byte
+values stay apart, so languages that share a script outside ASCII are told apart as well.
 
 Only letters count: A-Z and accented capitals are lower-cased, and runs of other ASCII
 characters become one space. Null texts and texts without a letter are ``und`` with score
 0, as is everything where no language was learned. Ties go to the first language by name.
+Very long texts are coded whole; repeated rows get equal results, and an empty table has none.
+Columns other than ``doc_id``, ``text`` and ``lang`` are not used, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurewatch.llm.text_bytes import Texts, folded, text_column
+from featurewatch.llm.text_bytes import Texts, folded, pieces, text_column
 
 UNKNOWN = "und"
 # Documents to learn each language from.
 SAMPLE_DOCUMENTS = 300
-# Distinct byte symbols: a space, the commonest letter bytes, and one for all others.
-SYMBOLS = 48
+SPACE = 0x20
 CONTEXT = 3
+SLOT_BITS = 20
 
 
-def contexts(values: np.ndarray, offsets: np.ndarray, space: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte but repeated spaces: its text number, and the number formed by it and the bytes before it.
+def contexts(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte but repeated spaces: its text number, and the number formed by the bytes before it and itself.
 
     Texts begin as if after spaces.
     """
     owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     places = np.arange(len(values)) + CONTEXT * (owners + 1)
-    padded = np.full(len(values) + CONTEXT * len(offsets), space, np.int64)
+    padded = np.full(len(values) + CONTEXT * len(offsets), SPACE, np.int64)
     padded[places] = values
-    places = places[(padded[places] != space) | (padded[places - 1] != space)]
+    places = places[(padded[places] != SPACE) | (padded[places - 1] != SPACE)]
     codes = np.zeros(len(places), np.int64)
     for back in range(CONTEXT, -1, -1):
-        codes = codes * base + padded[places - back]
+        codes = codes << 8 | padded[places - back]
     owner_at = np.searchsorted(offsets[1:] + CONTEXT * np.arange(1, len(offsets)), places, "right")
     return owner_at, codes
 
 
+class CodeRows:
+    """Finds the row of a code in a sorted list, mostly through one hash slot."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slots[self._slot(codes)] = np.arange(len(codes))
+
+    @staticmethod
+    def _slot(codes: np.ndarray) -> np.ndarray:
+        return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The row of each code, -1 where it is not listed."""
+        rows = self.slots[self._slot(codes)]
+        rest = np.flatnonzero(self.codes[rows] != codes)
+        places = np.minimum(np.searchsorted(self.codes, codes[rest]), len(self.codes) - 1)
+        rows[rest] = np.where(self.codes[places] == codes[rest], places, -1)
+        return rows
+
+
 @dataclass(frozen=True)
 class ContextTrees:
-    """Frozen counts of all languages: for every four symbols seen, their count in each language."""
+    """Frozen counts of all languages: for every four bytes seen, their count in each language."""
 
     languages: list[str]
-    symbols: np.ndarray
     seen: np.ndarray
     counts: np.ndarray
 
     @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Row of each seen code, their code lengths, the escape of each full context, and the next shorter lengths."""
-        size, languages = SYMBOLS, len(self.languages)
-        shorter = np.full((size, languages), np.log2(size))
+    def levels(self) -> list[tuple[CodeRows, np.ndarray, CodeRows, np.ndarray]]:
+        """By context length: the strings seen with their last byte's code lengths, and the contexts with their escapes."""
+        found: list[tuple[CodeRows, np.ndarray, CodeRows, np.ndarray]] = []
         for order in range(CONTEXT + 1):
-            # Counts of the last order + 1 symbols, added up over longer contexts.
-            codes, counts = self.seen % size ** (order + 1), self.counts
-            if order < CONTEXT:
-                full = np.zeros((size ** (order + 1), languages))
-                np.add.at(full, codes, counts)
-                full = full.reshape(-1, size, languages)
-                total, kinds = full.sum(1), (full > 0).sum(1)
-                escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / np.maximum(total + kinds, 1)), 0.0)
-                below = np.tile(shorter.reshape(-1, size, languages), (full.shape[0] // max(shorter.shape[0] // size, 1), 1, 1))
-                lengths = np.where(full > 0, -np.log2(np.maximum(full, 1) / np.maximum(total + kinds, 1)[:, None]), escape[:, None] + below)
-                shorter = lengths.reshape(-1, languages)
-        total, kinds = np.zeros((2, size**CONTEXT, languages))
-        np.add.at(total, self.seen // size, self.counts)
-        np.add.at(kinds, self.seen // size, self.counts > 0)
-        escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / np.maximum(total + kinds, 1)), 0.0)
-        context = self.seen // size
-        known = -np.log2(np.maximum(self.counts, 1) / np.maximum((total + kinds)[context], 1))
-        lengths = np.where(self.counts > 0, known, escape[context] + shorter[self.seen % size**CONTEXT])
-        rows = np.full(size ** (CONTEXT + 1), -1, np.int32)
-        rows[self.seen] = np.arange(len(self.seen))
-        return rows, lengths.astype(np.float32), escape.astype(np.float32), shorter.astype(np.float32)
+            codes, place = np.unique(self.seen & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+            counts = np.zeros((len(codes), len(self.languages)))
+            np.add.at(counts, place, self.counts)
+            before, owner = np.unique(codes >> 8, return_inverse=True)
+            total, kinds = np.zeros((2, len(before), len(self.languages)))
+            np.add.at(total, owner, counts)
+            np.add.at(kinds, owner, counts > 0)
+            room = np.maximum(total + kinds, 1)
+            escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / room), 0.0)
+            shorter = self._lengths(codes & (1 << 8 * order) - 1, found)
+            lengths = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / room[owner]), escape[owner] + shorter)
+            found.append((CodeRows(codes), lengths.astype(np.float32), CodeRows(before), escape.astype(np.float32)))
+        return found
+
+    def _lengths(self, codes: np.ndarray, levels: list[tuple[CodeRows, np.ndarray, CodeRows, np.ndarray]]) -> np.ndarray:
+        """Bits per language for the last byte of each code; bytes unseen in their context escape to the next shorter one."""
+        if not levels:
+            return np.full((len(codes), len(self.languages)), 8, np.float32)
+        *shorter, (strings, lengths, before, escape) = levels
+        rows = strings.find(codes)
+        bits = lengths[rows]
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            context = before.find(codes[new] >> 8)
+            escapes = np.where(context[:, None] < 0, np.float32(0), escape[context])
+            bits[new] = escapes + self._lengths(codes[new] & (1 << 8 * len(shorter)) - 1, shorter)
+        return bits
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """Bits that each language needs for each text."""
-        rows, lengths, escape, shorter = self.tables
-        owners, codes = contexts(self.symbols[folded(texts.data, digits=False)], texts.offsets, int(self.symbols[0x20]), SYMBOLS)
-        row = rows[codes]
-        bits = lengths[row]
-        new = np.flatnonzero(row < 0)
-        bits[new] = escape[codes[new] // SYMBOLS] + shorter[codes[new] % SYMBOLS**CONTEXT]
+        owners, codes = contexts(folded(texts.data, digits=False), texts.offsets)
+        bits = self._lengths(codes, self.levels)
         return np.stack([np.bincount(owners, bits[:, k], len(texts)) for k in range(len(self.languages))], 1)
 
 
-def _gram_counts(texts: Texts) -> dict[str, np.ndarray]:
-    """Each text's distinct four-byte strings and their counts, packed."""
-    owners, codes = contexts(folded(texts.data, digits=False).astype(np.int64), texts.offsets, 0x20, 256)
-    edges = np.searchsorted(owners, np.arange(len(texts) + 1))
-    found = [np.unique(codes[a:b], return_counts=True) for a, b in zip(edges, edges[1:], strict=False)]
-    out = {"grams": np.empty(len(texts), object), "counts": np.empty(len(texts), object)}
-    for k, (grams, counts) in enumerate(found):
-        out["grams"][k], out["counts"][k] = grams.astype(np.uint32).tobytes(), counts.astype(np.uint32).tobytes()
-    return out
+def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct four-byte strings and their counts, with its language."""
+    for batch in batches:
+        done = 0
+        for texts in pieces(batch.column(1)):
+            owners, codes = contexts(folded(texts.data, digits=False), texts.offsets)
+            found, counts = np.unique(owners << 32 | codes, return_counts=True)
+            languages = batch.column(0).take(pa.array(done + (found >> 32)))
+            yield pa.RecordBatch.from_arrays([languages, pa.array(found & (1 << 32) - 1), pa.array(counts)], names=["lang", "code", "count"])
+            done += len(texts)
 
 
 def learn(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ContextTrees | None:
     """Context trees from at most ``sample`` documents of each non-null ``lang``, chosen by a hash of their id.
 
-    Only these documents' string counts reach the driver.
+    Spark adds up the counts; one number per language and distinct string reaches the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = documents.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
     chosen = named.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= sample).select("doc_id", "lang").distinct()
-    packed = text_column(F.col("text"), {"grams": pa.binary(), "counts": pa.binary()}, _gram_counts)
-    found = documents.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).select("lang", packed.alias("_x")).select("lang", "_x.*").collect()
-    if not found:
+    # At most ``sample`` ids a language.
+    texts = documents.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
+    strings = texts.mapInArrow(_string_counts, "lang string, code bigint, count bigint")
+    found = strings.groupBy("lang", "code").agg(F.sum("count").alias("count")).toArrow()
+    if not found.num_rows:
         return None
-    languages = sorted({row.lang for row in found})
-    grams = np.concatenate([np.frombuffer(row.grams, np.uint32) for row in found]).astype(np.int64)
-    counts = np.concatenate([np.frombuffer(row.counts, np.uint32) for row in found]).astype(float)
-    owner = np.repeat([languages.index(row.lang) for row in found], [len(row.grams) // 4 for row in found])
-
-    common = np.bincount(grams & 255, counts, 256)
-    common[0x20] = np.inf
-    ranked = np.argsort(-common, kind="stable")[: SYMBOLS - 1]
-    symbols = np.full(256, SYMBOLS - 1)
-    symbols[ranked] = np.arange(len(ranked))
-    codes = np.zeros(len(grams), np.int64)
-    for back in range(CONTEXT, -1, -1):
-        codes = codes * SYMBOLS + symbols[(grams >> (8 * back)) & 255]
-    seen, place = np.unique(codes, return_inverse=True)
-    table = np.zeros((len(seen), len(languages)))
-    np.add.at(table, (place, owner), counts)
-    return ContextTrees(languages, symbols, seen, table.astype(np.float32))
+    languages = sorted(found["lang"].unique().to_pylist())
+    owner = pc.index_in(found["lang"], pa.array(languages)).to_numpy()
+    seen, place = np.unique(found["code"].to_numpy(), return_inverse=True)
+    counts = np.zeros((len(seen), len(languages)), np.float32)
+    counts[place, owner] = found["count"].to_numpy()
+    return ContextTrees(languages, seen, counts)
 
 
 def _has_letter(texts: Texts) -> np.ndarray:

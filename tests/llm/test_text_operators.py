@@ -53,15 +53,30 @@ def test_languages_hold_on_unseen_documents(tables):
     assert np.mean([r.lang_pred == r.lang for r in found]) > 0.97
 
 
-def test_code_lengths_equal_those_of_a_plain_context_tree(spark, monkeypatch):
+def test_languages_of_one_script_outside_ascii_are_told_apart(spark):
+    # Made-up texts from everyday words of Russian and Bulgarian, and of Greek.
+    words = {
+        "ru": "и это был только один день когда мы пошли домой чтобы найти старые книги что ещё они сказали",
+        "bg": "и това беше само един ден когато ние отидохме вкъщи за да намерим старите книги какво още те казаха",
+        "el": "και αυτό ήταν μόνο μια μέρα όταν πήγαμε σπίτι για να βρούμε τα παλιά βιβλία τι άλλο είπαν",
+    }
+    rng = random.Random(3)
+    rows = [(len(words) * k + n, " ".join(rng.choices(text.split(), k=12)), lang) for k in range(60) for n, (lang, text) in enumerate(words.items())]
+    found = language_id.identify_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    expected = {doc: lang for doc, _, lang in rows}
+    held = [r for r in found.collect() if r.held_out]
+    assert len(held) > 20 and all(r.lang_pred == expected[r.doc_id] for r in held)
+
+
+def test_code_lengths_equal_those_of_a_plain_context_tree(spark):
     rows = [(k, text, lang) for k, (text, lang) in enumerate([("abab abba.", "x"), ("bcb cab", "y"), ("aab", "x"), ("ccc bcc", "y")])]
     trees = language_id.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     text = "abcab zca"
 
     def symbol(t):
-        return [int(trees.symbols[b]) for b in folded(np.frombuffer(t.encode(), np.uint8), digits=False)]
+        return folded(np.frombuffer(t.encode(), np.uint8), digits=False).tolist()
 
-    space = int(trees.symbols[0x20])
+    space = ord(" ")
     expected = []
     for language in trees.languages:
         counts = {}
@@ -83,7 +98,7 @@ def test_code_lengths_equal_those_of_a_plain_context_tree(spark, monkeypatch):
                     break
                 bits -= math.log2(len(context) / total) if context else 0
             else:
-                bits += math.log2(language_id.SYMBOLS)
+                bits += 8
             before = [*before[1:], s]
         expected.append(bits)
     assert trees.code_lengths(next(pieces(pa.array([text]))))[0] == pytest.approx(expected, rel=1e-5)
