@@ -90,15 +90,14 @@ def duplicate_keys(rows: DataFrame, key: str, version_col: str = "version") -> D
     )
 
 
-def without_repeats(rows: DataFrame, key: str, version_col: str = "version") -> DataFrame:
-    """Every version's distinct rows. Exact repeats share a key (or have none), so only
-    rows of repeated or null keys are deduplicated; with the repeated keys broadcast
-    (adaptive execution measures them), all other rows pass through unshuffled."""
-    keys = repeated_keys(rows, key, version_col).select(version_col, key)
-    single = rows.where(qcol(key).isNotNull()).join(keys, [version_col, key], "left_anti")
-    shared = rows.where(qcol(key).isNotNull()).join(keys, [version_col, key], "left_semi")
-    keyless = rows.where(qcol(key).isNull())
-    return single.unionByName(shared.unionByName(keyless).distinct())
+def without_repeats(rows: DataFrame, version_col: str = "version") -> DataFrame:
+    """Every version's distinct rows, with the rows of a version side by side.
+
+    Whole rows are shuffled once, by ranges of version and row hash: copies meet in one task,
+    and a version of any size is spread over as many tasks as it needs.
+    """
+    hashed = rows.withColumn("_row", F.xxhash64(*map(qcol, rows.columns)))
+    return hashed.repartitionByRange(qcol(version_col), "_row").distinct().drop("_row")
 
 
 def entity_turnover(rows: DataFrame, key: str, latest: int, previous: int, version_col: str = "version") -> DataFrame:

@@ -99,7 +99,7 @@ def snapshot_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "deduplicated")
     before = table.snapshots.groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
     # Clustered rather than partitioned, so the stored table keeps its columns' order and types.
-    overwrite_table(audits.without_repeats(table.snapshots, table.settings.key), path, cluster_by=["version"])
+    overwrite_table(audits.without_repeats(table.snapshots), path)
     after = spark.read.parquet(path).groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
     return before.join(after, "version", "left").select(
         F.col("version").cast("bigint"), "rows_before", "rows_after",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from featurewatch.plans import jobs, monitor
+from featurewatch.operators import audits
+from featurewatch.plans import jobs, monitor, report_jobs
 
 
 def plan_text(df) -> str:
@@ -50,8 +51,12 @@ def test_scan_reads_only_needed_columns(table):
 
 
 def test_top_k_limits_each_group_before_the_shuffle(spark, data_dir):
-    from featurewatch.plans import report_jobs
-
     df = report_jobs.top_drifting_categories(spark, f"{data_dir}/sf0.01")
     df.collect()
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_removing_repeats_shuffles_rows_once(table):
+    rows = audits.without_repeats(table.snapshots)
+    assert rows.count() < table.snapshots.count()
+    assert plan_text(rows).count("Exchange") == 1
