@@ -60,3 +60,13 @@ def test_removing_repeats_shuffles_rows_once(table):
     rows = audits.without_repeats(table.snapshots)
     assert rows.count() < table.snapshots.count()
     assert plan_text(rows).count("Exchange") == 1
+
+
+def test_transitions_to_one_version_shuffle_its_rows_once(table):
+    pairs = table.pairs([(1, rank) for rank in (2, 3, 4, 5)])
+    counts, _ = monitor.transition_counts(table, pairs)
+    counts.collect()
+    versions = {v for p in pairs for v in (p.latest_version, p.previous_version)}
+    rows = table.rows(sorted(versions)).count()
+    # Once as keys, to find those with very many rows, and once whole.
+    assert shuffled_records(counts._jdf.queryExecution().executedPlan()) < 2.5 * rows
