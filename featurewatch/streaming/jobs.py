@@ -24,7 +24,7 @@ from featurewatch.operators.drift import DRIFT_COLUMNS, DriftSpec
 from featurewatch.operators.history import bounded_broadcast
 from featurewatch.plans import weekly
 from featurewatch.settings import DEFAULT, MonitorSettings
-from featurewatch.sinks.tables import read_grouped_table, upsert_groups
+from featurewatch.sinks.tables import add_batch, read_grouped_table, upsert_groups
 from featurewatch.sources.tables import load_tables
 from featurewatch.sources.versions import FeatureTable, SnapshotPair
 from featurewatch.workspace import new_folder
@@ -223,14 +223,10 @@ def streaming_quality_quarantine(spark: SparkSession, folder: str, pattern: str
     tagged = quality_reasons(snapshot_stream(spark, folder, pattern, max_files_per_trigger), commits)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            stamped = batch.withColumn("batch_id", F.lit(batch_id))
-            # Writing each batch under its own id makes a replayed batch replace itself.
-            upsert_groups(stamped.where(F.col("reason").isNotNull()), f"{work}/quarantine", keys=("batch_id",))
-            upsert_groups(stamped.where(F.col("reason").isNull()).drop("reason"), f"{work}/good", keys=("batch_id",))
-        finally:
-            batch.unpersist()
+        # Writing each batch under its own id makes a replayed batch replace itself.
+        stamped = batch.withColumn("batch_id", F.lit(batch_id))
+        add_batch(stamped.where(F.col("reason").isNotNull()), f"{work}/quarantine")
+        add_batch(stamped.where(F.col("reason").isNull()).drop("reason"), f"{work}/good")
 
     run_to_end(tagged, f"{work}/checkpoint", on_batch, mode="append")
     quarantined = spark.read.schema(tagged.schema).parquet(f"{work}/quarantine")

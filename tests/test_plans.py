@@ -6,6 +6,7 @@ import pytest
 
 from featurewatch.operators import audits
 from featurewatch.plans import jobs, monitor, report_jobs
+from featurewatch.sinks.tables import add_batch
 
 
 def plan_text(df) -> str:
@@ -70,3 +71,11 @@ def test_transitions_to_one_version_shuffle_its_rows_once(table):
     rows = table.rows(sorted(versions)).count()
     # Once as keys, to find those with very many rows, and once whole.
     assert shuffled_records(counts._jdf.queryExecution().executedPlan()) < 2.5 * rows
+
+
+def test_a_batch_is_stored_by_the_tasks_that_read_it(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "7 as batch_id")
+    for _ in range(2):
+        add_batch(rows, str(tmp_path / "rows"))
+    assert len(list(tmp_path.glob("rows/batch_id=7/*.parquet"))) == 4
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 1000
