@@ -94,11 +94,26 @@ class TransitionState:
         upsert_groups(found.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.path}/values", keys=("batch_id",))
         return self.distinct_values(batch_id)
 
+    def _row_schema(self, rows: DataFrame, columns: list[str]) -> str:
+        key = self.table.settings.key
+        return ", ".join([f"version bigint, `{key}` {dict(rows.dtypes)[key]}", *(f"`{c}` string" for c in columns), "batch_id bigint"])
+
+    def _store_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's key and the text of all columns that may qualify, stored and read back.
+
+        Each later step then reads only the columns it needs, and no batch has to fit in memory.
+        """
+        key = self.table.settings.key
+        columns = sorted({c for p in self.pairs for c in self.candidates(p)})
+        texts = batch.select("version", qcol(key), *[as_text(c).alias(c) for c in columns], F.lit(batch_id).cast("bigint").alias("batch_id"))
+        upsert_groups(texts, f"{self.path}/rows", keys=("batch_id", "version"), spread_by=(key,))
+        return self._stored("rows", self._row_schema(batch, columns)).where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of feature rows into the stored counts."""
         key = self.table.settings.key
         wanted = sorted({v for p in self.pairs for v in (p.latest_version, p.previous_version)})
-        batch = batch.where(F.col("version").isin(wanted))
+        batch = self._store_rows(batch.where(F.col("version").isin(wanted)), batch_id)
         versions = sorted(r[0] for r in batch.select("version").distinct().collect())
         if not versions:
             return
@@ -107,8 +122,8 @@ class TransitionState:
         if not specs:
             return
         columns = transitions.spec_variables(specs)
-        texts = batch.select("version", qcol(key), *[as_text(c).alias(c) for c in columns])
-        schema = ", ".join([f"version bigint, `{key}` {dict(batch.dtypes)[key]}", *(f"`{c}` string" for c in columns), "batch_id bigint"])
+        texts = batch.select("version", qcol(key), *map(qcol, columns))
+        schema = self._row_schema(batch, columns)
         # Rows without a key have no partner to come, so earlier ones never change.
         near = sorted({v for s in specs for v in (s.pair.latest_version, s.pair.previous_version)})
         earlier = self._stored("rows", schema, batch_id).where(F.col("version").isin(near)).drop("batch_id")
@@ -120,7 +135,6 @@ class TransitionState:
         latest = F.element_at(F.array(*[F.lit(s.pair.latest_version).cast("bigint") for s in specs]), F.col("pair") + 1)
         changed = changed.where("count != 0").withColumn("latest_version", latest).withColumn("batch_id", F.lit(batch_id).cast("bigint")).drop("pair")
         upsert_groups(changed, f"{self.path}/changes", keys=("batch_id",))
-        upsert_groups(texts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.path}/rows", keys=("batch_id", "version"))
 
     def matrix(self) -> DataFrame:
         """The transition report of all rows so far, for pairs with rows on both sides."""
@@ -144,12 +158,5 @@ def streaming_transition_matrix(spark: SparkSession, folder: str, pattern: str =
     table = FeatureTable(stream, load_tables(spark, folder).commits)
     state = TransitionState(spark, table, calendar_pairs(table), work)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            state.add(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_to_end(stream, f"{work}/checkpoint", on_batch, mode="append")
+    run_to_end(stream, f"{work}/checkpoint", state.add, mode="append")
     return state.matrix()

@@ -6,7 +6,7 @@ import pytest
 
 from featurewatch.operators import audits
 from featurewatch.plans import jobs, monitor, report_jobs
-from featurewatch.sinks.tables import add_batch
+from featurewatch.sinks.tables import add_batch, upsert_groups
 
 
 def plan_text(df) -> str:
@@ -73,6 +73,17 @@ def test_transitions_to_one_version_shuffle_its_rows_once(table):
     assert shuffled_records(counts._jdf.queryExecution().executedPlan()) < 2.5 * rows
 
 
+def test_one_large_group_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "1 as version", "uuid() as text")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        upsert_groups(rows, str(tmp_path / "rows"), keys=("version",), spread_by=("id",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list(tmp_path.glob("rows/version=1/*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 200_000
+
+
 def test_a_batch_is_stored_by_the_tasks_that_read_it(spark, tmp_path):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id", "7 as batch_id")
     for _ in range(2):
