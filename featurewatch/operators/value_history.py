@@ -5,11 +5,19 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.functions.text import as_text, qcol
 
+# Versions whose presence one number holds.
+BITS = 62
+
+
+def _bit(at: Column) -> Column:
+    """The number with only the bit of place ``at`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (at % BITS).cast("int"))
+
 
 def value_intervals(
     rows: DataFrame,
@@ -22,24 +30,30 @@ def value_intervals(
 
     ``versions`` are in time order; a run ends where the next of them lacks the entity,
     the column or the value. Null is a value like others; rows without a key are left out.
-    Every entity and value is reduced to the set of versions that hold it, so repeated
-    rows and hot keys cost no more than one entry per version.
+    Every entity and value is reduced to the set of versions that hold it, however many rows repeat it.
     """
     names = sorted({c for v, _ in versions for c in columns[v]})
     numbers = [v for v, _ in versions]
     version = qcol(version_col)
 
     def cell(place: int, name: str):
-        having = [v for v in numbers if name in columns[v]]
-        return F.when(version.isin(having), F.struct(F.lit(place).alias("_var"), as_text(name).alias("value")))
+        having = [at for at, v in enumerate(numbers, 1) if name in columns[v]]
+        return F.when(F.col("_at").isin(having), F.struct(F.lit(place).alias("_var"), F.get("_values", F.lit(place)).alias("value")))
 
     known = F.array(*[F.lit(v).cast("bigint") for v in numbers])
     data = rows.where(version.isin(numbers) & qcol(key).isNotNull())
+    # Rows are shuffled whole; their single values are then counted where they are.
+    texts = data.select(
+        qcol(key).alias("_key"), F.array_position(known, version.cast("bigint")).cast("int").alias("_at"), F.array(*map(as_text, names)).alias("_values")
+    ).repartition("_key")
     cells = F.array(*[cell(i, c) for i, c in enumerate(names)])
-    long = data.select(
-        qcol(key).alias("_key"), F.array_position(known, version.cast("bigint")).cast("int").alias("_at"), F.inline(cells)
-    ).where(F.col("_var").isNotNull())
-    held = long.groupBy("_key", "_var", "value").agg(F.sort_array(F.collect_set("_at")).alias("_held"))
+    long = texts.select("_key", "_at", F.inline(cells)).where(F.col("_var").isNotNull())
+    # One bit per version: numbers of fixed size are summed up without sorting the values.
+    blocks = range(len(numbers) // BITS + 1)
+    bits = [F.bit_or(F.when(F.floor(F.col("_at") / BITS) == k, _bit(F.col("_at"))).otherwise(F.lit(0).cast("bigint"))) for k in blocks]
+    sets = long.groupBy("_key", "_var", "value").agg(*[c.alias(f"_bits{k}") for k, c in enumerate(bits)])
+    places = F.array(*[F.when(F.col(f"_bits{at // BITS}").bitwiseAND(_bit(F.lit(at))) != 0, F.lit(at)) for at in range(1, len(numbers) + 1)])
+    held = sets.select("_key", "_var", "value", F.array_compact(places).alias("_held"))
     # A run begins where the version before does not hold the value, and ends where the next does not.
     runs = held.withColumns({
         "first": F.filter("_held", lambda at: ~F.array_contains("_held", at - 1)),

@@ -73,6 +73,12 @@ def test_transitions_to_one_version_shuffle_its_rows_once(table):
     assert shuffled_records(counts._jdf.queryExecution().executedPlan()) < 2.5 * rows
 
 
+def test_value_intervals_shuffle_rows_and_not_single_values(spark, data_dir, table):
+    found = report_jobs.value_history_intervals(spark, f"{data_dir}/sf0.01")
+    found.collect()
+    assert 0 < shuffled_records(found._jdf.queryExecution().executedPlan()) <= table.snapshots.count()
+
+
 def test_one_large_group_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "1 as version", "uuid() as text")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
