@@ -73,6 +73,13 @@ def test_transitions_to_one_version_shuffle_its_rows_once(table):
     assert shuffled_records(counts._jdf.queryExecution().executedPlan()) < 2.5 * rows
 
 
+def test_transitions_sort_no_rows_before_they_are_placed(table):
+    counts, _ = monitor.transition_counts(table, table.consecutive_pairs())
+    plan = plan_text(counts).splitlines()
+    placed = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(_key" in line and "REPARTITION_BY_COL" in line]
+    assert placed and not any("Sort" in line for k in placed for line in plan[k + 1 : k + 4])
+
+
 def test_value_intervals_shuffle_rows_and_not_single_values(spark, data_dir, table):
     found = report_jobs.value_history_intervals(spark, f"{data_dir}/sf0.01")
     found.collect()
