@@ -5,8 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
-from featurewatch.plans import monitor
 from featurewatch.operators import transitions
+from featurewatch.plans import monitor, report_jobs
 from tests.builders import feature_table, mondays
 from tests.test_drift import LATEST, PAIR_SCHEMA, PREVIOUS
 
@@ -153,3 +153,12 @@ def test_awkward_column_names(spark):
     table = feature_table(spark, schema, {1: prev, 2: latest}, mondays(1, 2))
     got = {k: r["count"] for k, r in matrix_rows(table).items()}
     assert got[("ind_a.b", "x", "y")] == 1 and got[("variable", "p", "p")] == 1 and got[("count", "c2", "c1")] == 1
+
+
+def test_keys_with_very_many_rows_give_the_same_counts(spark, data_dir, monkeypatch):
+    def counts():
+        return sorted(map(tuple, report_jobs.household_transitions(spark, f"{data_dir}/sf0.001").collect()), key=repr)
+
+    expected = counts()
+    monkeypatch.setattr(transitions, "CROWD", 3)
+    assert counts() == expected
