@@ -106,7 +106,7 @@ class TransitionState:
         key = self.table.settings.key
         columns = sorted({c for p in self.pairs for c in self.candidates(p)})
         texts = batch.select("version", qcol(key), *[as_text(c).alias(c) for c in columns], F.lit(batch_id).cast("bigint").alias("batch_id"))
-        upsert_groups(texts, f"{self.path}/rows", keys=("batch_id", "version"), spread_by=(key,))
+        upsert_groups(texts, f"{self.path}/rows", keys=("batch_id", "version"))
         return self._stored("rows", self._row_schema(batch, columns)).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:

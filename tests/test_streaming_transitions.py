@@ -63,3 +63,19 @@ def test_a_batch_stopped_between_its_writes_is_repeated(spark, arrivals, tmp_pat
     with pytest.raises(Exception, match="stopped for the test"):
         transitions.streaming_transition_matrix(spark, str(folder), PATTERN, work, max_files_per_trigger=2)
     assert report(transitions.streaming_transition_matrix(spark, str(folder), PATTERN, work, max_files_per_trigger=2)) == expected
+
+
+def test_no_batch_is_held_in_memory(spark, arrivals, tmp_path, monkeypatch):
+    source, files, expected = arrivals
+    folder, work = tmp_path / "in", str(tmp_path / "work")
+    folder.mkdir()
+    deliver(source, folder, files)
+    write, cached, before = transitions.upsert_groups, [], spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def watched(df, path, keys):
+        cached.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        write(df, path, keys)
+
+    monkeypatch.setattr(transitions, "upsert_groups", watched)
+    assert report(transitions.streaming_transition_matrix(spark, str(folder), PATTERN, work)) == expected
+    assert max(cached) <= before
