@@ -54,6 +54,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, crowded):
     assert sizes == {doc: len(shingles(text)) for doc, text, *_ in rows if doc is not None}
 
 
+def test_copies_that_differ_too_much_are_not_paired_with_each_other(spark, monkeypatch):
+    compared, confirm = [], hyper_min_hash._confirmed
+    monkeypatch.setattr(hyper_min_hash, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    rng = random.Random(7)
+    base = " ".join(f"word{rng.randrange(3000)}" for _ in range(400))
+    rows = [(k, text, 1, "x") for k, text in enumerate([base, *near_copies(rng, base, 60, 9)])]
+    found = {r.doc_id: r.component_id for r in near_duplicate_sets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == plain_groups(rows)
+    assert compared[1] <= hyper_min_hash.CROWDED * len(rows)
+
+
 def test_texts_of_one_id_are_linked(spark):
     rows = [(5, "a b c d e f", 1, "x"), (3, "u v w x y z", 1, "x"), (5, "u v w x y z", 1, "x"), (4, "a b c d e f", 1, "x")]
     assert {tuple(r) for r in near_duplicate_sets(spark.createDataFrame(rows, SCHEMA)).collect()} == {(d, 2, 3) for d in (3, 4, 5)}
