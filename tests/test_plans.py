@@ -76,10 +76,18 @@ def test_transitions_to_one_version_shuffle_its_rows_once(table):
 def test_transitions_sort_no_rows_before_they_are_placed(table):
     counts, _ = monitor.transition_counts(table, table.consecutive_pairs())
     plan = plan_text(counts).splitlines()
-    placed = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(_key" in line and "REPARTITION_BY_COL" in line]
+    placed = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(_key" in line and "REPARTITION_BY_NUM" in line]
     assert placed and not any("Sort" in line for k in placed for line in plan[k + 1 : k + 4])
 
 
+def test_transitions_are_sorted_in_parts_that_are_never_merged(table):
+    counts, _ = monitor.transition_counts(table, table.consecutive_pairs())
+    counts.collect()
+    plan = plan_text(counts).split("Initial Plan")[0].splitlines()
+    placed = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(_key" in line and "REPARTITION" in line]
+    assert placed and not any("AQEShuffleRead coalesced" in line for k in placed for line in plan[k - 2 : k])
+
+
 def test_value_intervals_shuffle_rows_and_not_single_values(spark, data_dir, table):
     found = report_jobs.value_history_intervals(spark, f"{data_dir}/sf0.01")
     found.collect()
