@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from featurewatch.operators import audits
+from featurewatch.operators import audits, transitions
 from featurewatch.plans import jobs, monitor, report_jobs
 from featurewatch.sinks.tables import add_batch
 
@@ -88,6 +90,15 @@ def test_transitions_are_sorted_in_parts_that_are_never_merged(table):
     assert placed and not any("AQEShuffleRead coalesced" in line for k in placed for line in plan[k - 2 : k])
 
 
+def test_more_transitions_are_sorted_in_more_parts(table, monkeypatch):
+    monkeypatch.setattr(transitions, "PART_VALUES", 1000)
+    pair = table.pair(1, 2)
+    counts, specs = monitor.transition_counts(table, pair)
+    parts = re.findall(r"hashpartitioning\(_key#\w+, (\d+)\), REPARTITION_BY_NUM", plan_text(counts))
+    rows = table.snapshots.where(table.snapshots.version.isin(pair.latest_version, pair.previous_version) & table.snapshots[table.settings.key].isNotNull()).count()
+    assert parts and all(int(n) * 1000 >= rows * len(specs[0].variables) for n in parts)
+
+
 def test_value_intervals_shuffle_rows_and_not_single_values(spark, data_dir, table):
     found = report_jobs.value_history_intervals(spark, f"{data_dir}/sf0.01")
     found.collect()
