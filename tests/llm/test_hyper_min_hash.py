@@ -65,6 +65,18 @@ def test_copies_that_differ_too_much_are_not_paired_with_each_other(spark, monke
     assert compared[1] <= hyper_min_hash.CROWDED * len(rows)
 
 
+def test_texts_in_crowded_bands_are_read_once(spark, monkeypatch):
+    plans = []
+    for name in ("stored", "held"):
+        write = getattr(hyper_min_hash, name)
+        noted = lambda df, table, write=write: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, table)
+        monkeypatch.setattr(hyper_min_hash, name, noted)
+    rng = random.Random(9)
+    base = " ".join(f"word{rng.randrange(3000)}" for _ in range(400))
+    near_duplicate_sets(spark.createDataFrame([(k, text, 1, "x") for k, text in enumerate(near_copies(rng, base, 30, 9))], SCHEMA))
+    assert sum("_listed_sets" in plan for plan in plans) == 1
+
+
 def test_texts_of_one_id_are_linked(spark):
     rows = [(5, "a b c d e f", 1, "x"), (3, "u v w x y z", 1, "x"), (5, "u v w x y z", 1, "x"), (4, "a b c d e f", 1, "x")]
     assert {tuple(r) for r in near_duplicate_sets(spark.createDataFrame(rows, SCHEMA)).collect()} == {(d, 2, 3) for d in (3, 4, 5)}
