@@ -30,9 +30,10 @@ def arrivals(spark, data_dir, tmp_path_factory):
 
 
 def deliver(source, folder: Path, files):
-    shutil.copy(f"{source}/feature_commits.parquet", folder)
+    # Only the bytes: a copied read-only file could not be delivered again.
+    shutil.copyfile(f"{source}/feature_commits.parquet", folder / "feature_commits.parquet")
     for file in files:
-        shutil.copy(file, folder)
+        shutil.copyfile(file, folder / file.name)
 
 
 def test_late_rows_and_restarts(spark, arrivals, tmp_path):
